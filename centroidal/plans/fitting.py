@@ -15,6 +15,7 @@ from centroidal.operators.labels import attach_labels
 from centroidal.operators.validate import DEFAULT_DIM, rejected_points, valid_points
 from centroidal.plans.grouped import fit_per_group
 from centroidal.plans.kmeans import FitState, Model, check_parameters, fit_kmeans, fit_result, lloyd, seeded_model, sse_per_run
+from centroidal.plans.reference_sql import VALID_READINGS, with_ctes
 from centroidal.sources import tables
 
 
@@ -226,3 +227,9 @@ def cluster_lineitem_lines_job(spark: SparkSession, tables_dir: str, max_iter: i
     return _fit_and_vote(spark, points, state, with_centroid=True).select(
         "cluster_id", "centroid", "n", "iterations", "converged", "cluster_label", "votes"
     )
+
+
+SAMPLED_CENTROIDS_SQL = with_ctes(VALID_READINGS) + """SELECT cluster_id, point_id, centroid FROM (
+  SELECT (row_number() OVER (ORDER BY md5('42:' || point_id::VARCHAR), point_id) - 1)::INT AS cluster_id,
+         point_id, features AS centroid FROM valid)
+WHERE cluster_id < 7"""

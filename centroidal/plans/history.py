@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centroidal.operators import centroids as ct
+from centroidal.plans.reference_sql import with_ctes
 from centroidal.sources import tables
 from centroidal.sources.text import centroid_lines, write_lines
 
@@ -37,3 +38,35 @@ def write_centroids_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     path = out_dir or tables.scratch_path(spark, "centroids")
     write_lines(lines, path, mode, partition_by=["model_id"])
     return lines
+
+
+_SNAPSHOTS = "s AS (SELECT DISTINCT model_id, step, cluster_id, centroid FROM models)"
+_SHIFTS = """sh AS (
+  SELECT o.model_id, (o.step + 1)::INT AS step, o.cluster_id,
+         CASE WHEN n.centroid IS NULL OR len(n.centroid) <> len(o.centroid) THEN 1.7976931348623157e308
+              ELSE list_sum(list_transform(list_zip(o.centroid, n.centroid), lambda p: abs(p[1] - p[2]))) END AS shift
+  FROM s o
+  JOIN (SELECT DISTINCT model_id, step FROM s WHERE step >= 1) st ON st.model_id = o.model_id AND st.step = o.step + 1
+  LEFT JOIN s n ON n.model_id = o.model_id AND n.step = o.step + 1 AND n.cluster_id = o.cluster_id)"""
+
+CENTROID_SHIFTS_SQL = with_ctes(_SNAPSHOTS, _SHIFTS) + "SELECT model_id, step, cluster_id, shift FROM sh"
+
+STEP_CONVERGENCE_SQL = (
+    with_ctes(_SNAPSHOTS, _SHIFTS)
+    + "SELECT model_id, step, bool_and(shift <= 1e-4) AS converged, max(shift) AS max_shift FROM sh GROUP BY ALL"
+)
+
+CONVERGENCE_HISTORY_SQL = (
+    with_ctes(
+        _SNAPSHOTS,
+        _SHIFTS,
+        "hc AS (SELECT model_id, step, bool_and(shift <= 1e-4) AS converged FROM sh GROUP BY ALL)",
+        "last AS (SELECT model_id, max(step) AS last_step, max(saved_at) AS last_saved_at FROM models GROUP BY ALL)",
+    )
+    + """SELECT last.model_id, last.last_step::INT AS last_step,
+       (SELECT min(step) FROM hc WHERE hc.model_id = last.model_id AND converged)::INT AS first_converged_step,
+       (SELECT count(DISTINCT cluster_id) FROM s WHERE s.model_id = last.model_id AND s.step = last.last_step)::BIGINT
+         AS clusters_at_last_step,
+       last.last_saved_at
+FROM last"""
+)

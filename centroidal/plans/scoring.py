@@ -16,6 +16,7 @@ from centroidal.operators.assign import assign_nearest, centroid_distances
 from centroidal.operators.centroids import cluster_means, cluster_sums, step_report
 from centroidal.operators.labels import attach_labels
 from centroidal.operators.validate import DEFAULT_DIM, rejected_points, valid_points
+from centroidal.plans.reference_sql import EUCLIDEAN, LATEST_LABELS, MAJORITY, MANHATTAN, SCORED, SCORED_LABELED, VALID_READINGS, assigned_cte, model_cte, with_ctes
 from centroidal.sources import tables
 from centroidal.sources.text import assignment_lines, write_lines
 from centroidal.sources.versioned import upsert_by_key
@@ -210,3 +211,123 @@ def write_assignments_job(spark: SparkSession, tables_dir: str, out_dir: str | N
     path = out_dir or tables.scratch_path(spark, "assignments")
     write_lines(lines, path, mode)
     return lines
+
+
+CENTROID_DISTANCES_SQL = (
+    with_ctes(VALID_READINGS, model_cte("m", "press_states_k7"))
+    + f"SELECT v.point_id, c.cluster_id, {EUCLIDEAN} AS distance FROM valid v, m c"
+)
+
+NEAREST_TWIN_CENTROID_SQL = (
+    with_ctes(VALID_READINGS, model_cte("m", "twin_k6"), assigned_cte()) + "SELECT point_id, cluster_id, distance FROM a"
+)
+
+NEAREST_MANHATTAN_CENTROID_SQL = (
+    with_ctes(VALID_READINGS, model_cte("m", "press_states_k7"), assigned_cte(distance=MANHATTAN))
+    + "SELECT point_id, cluster_id, distance FROM a"
+)
+
+CHANGED_ASSIGNMENTS_SQL = (
+    with_ctes(
+        VALID_READINGS,
+        model_cte("m_old", "press_states_k9", 2),
+        model_cte("m_new", "press_states_k9"),
+        assigned_cte("a_old", "m_old"),
+        assigned_cte("a_new", "m_new"),
+    )
+    + """SELECT o.point_id, o.cluster_id AS old_cluster_id, n.cluster_id AS new_cluster_id,
+       o.distance AS old_distance, n.distance AS new_distance
+FROM a_old o JOIN a_new n USING (point_id) WHERE o.cluster_id <> n.cluster_id"""
+)
+
+SCORED_READINGS_SQL = SCORED + """SELECT point_id, cluster_id, distance, 'press_states_k7' AS model_id,
+       (SELECT max(step) FROM models WHERE model_id = 'press_states_k7')::INT AS model_step FROM a"""
+
+PREDICTED_LABELS_SQL = (
+    with_ctes(VALID_READINGS, model_cte("m", "press_states_k7"), assigned_cte(), LATEST_LABELS,
+              """labeled AS (SELECT a.point_id, a.cluster_id, a.distance, lab.label
+  FROM a LEFT JOIN lab ON lab.key = list_transform(a.features, lambda x: x + 0.0))""",
+              MAJORITY.replace("FROM labeled GROUP BY ALL", "FROM labeled WHERE label IS NOT NULL GROUP BY ALL"))
+    + """SELECT l.point_id, l.cluster_id, maj.cluster_label AS predicted_label, l.label AS known_label
+FROM labeled l LEFT JOIN maj USING (cluster_id)"""
+)
+
+LABEL_COUNTS_SQL = SCORED_LABELED + "SELECT cluster_id, label, count(*)::BIGINT AS n FROM labeled GROUP BY ALL"
+
+MAJORITY_LABELS_SQL = SCORED_LABELED + ", " + MAJORITY + "\nSELECT cluster_id, cluster_label, votes::BIGINT AS votes, n FROM maj"
+
+PURITY_SQL = SCORED_LABELED + ", " + MAJORITY + """
+SELECT coalesce(sum(n), 0)::BIGINT AS total, coalesce(sum(n - votes), 0)::BIGINT AS misclassified,
+       sum(votes) / sum(n) AS accuracy FROM maj"""
+
+MISCLASSIFIED_SQL = SCORED_LABELED + ", " + MAJORITY + """
+SELECT l.point_id, l.cluster_id, l.label, maj.cluster_label
+FROM labeled l JOIN maj USING (cluster_id) WHERE l.label <> maj.cluster_label"""
+
+LABEL_RECALL_SQL = SCORED_LABELED + ", " + MAJORITY + """
+SELECT l.label, count(*)::BIGINT AS n, count(*) FILTER (WHERE l.label = maj.cluster_label)::BIGINT AS correct,
+       count(*) FILTER (WHERE l.label = maj.cluster_label) / count(*) AS recall,
+       count(DISTINCT l.cluster_id)::BIGINT AS clusters
+FROM labeled l LEFT JOIN maj USING (cluster_id) GROUP BY l.label"""
+
+CLUSTER_MEMBERS_SQL = SCORED + """SELECT cluster_id, count(*)::BIGINT AS n,
+       list(point_id ORDER BY point_id)[1:100] AS members FROM a GROUP BY ALL"""
+
+CLUSTER_SUMS_SQL = SCORED + """SELECT cluster_id,
+       [sum(features[1]), sum(features[2]), sum(features[3]), sum(features[4]),
+        sum(features[5]), sum(features[6]), sum(features[7]), sum(features[8])] AS total,
+       count(*)::BIGINT AS n FROM a GROUP BY ALL"""
+
+CLUSTER_MEANS_SQL = SCORED + """SELECT cluster_id,
+       [avg(features[1]), avg(features[2]), avg(features[3]), avg(features[4]),
+        avg(features[5]), avg(features[6]), avg(features[7]), avg(features[8])] AS centroid,
+       count(*)::BIGINT AS n FROM a GROUP BY ALL"""
+
+LLOYD_STEP_SQL = (
+    with_ctes(
+        VALID_READINGS,
+        model_cte("m", "press_states_k7", 0),
+        assigned_cte(),
+        """nw AS (SELECT cluster_id, count(*) AS n,
+       [avg(features[1]), avg(features[2]), avg(features[3]), avg(features[4]),
+        avg(features[5]), avg(features[6]), avg(features[7]), avg(features[8])] AS centroid
+  FROM a GROUP BY ALL)""",
+        """r AS (SELECT m.cluster_id, coalesce(nw.n, 0)::BIGINT AS n, nw.centroid,
+       CASE WHEN nw.centroid IS NULL THEN 1.7976931348623157e308
+            ELSE list_sum(list_transform(list_zip(m.centroid, nw.centroid), lambda p: abs(p[1] - p[2]))) END AS shift
+  FROM m LEFT JOIN nw USING (cluster_id))""",
+    )
+    + "SELECT *, bool_and(n > 0 AND shift <= 1e-4) OVER () AS converged FROM r"
+)
+
+CLUSTER_SSE_SQL = SCORED + """, s AS (SELECT cluster_id, count(*)::BIGINT AS n, sum(distance * distance) AS sse FROM a GROUP BY ALL)
+SELECT cluster_id, n, sse, CASE WHEN sum(sse) OVER () <> 0 THEN sse / sum(sse) OVER () END AS share FROM s"""
+
+CLUSTER_RADIUS_SQL = SCORED + """SELECT cluster_id, count(*)::BIGINT AS n, max(distance) AS max_distance,
+       avg(distance) AS mean_distance, min(distance) AS min_distance,
+       first(point_id ORDER BY distance DESC, point_id) AS farthest_point_id FROM a GROUP BY ALL"""
+
+TOP_OUTLIERS_SQL = SCORED + """SELECT cluster_id, rank::INT AS rank, point_id, source, distance, observed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY cluster_id ORDER BY distance DESC, point_id) AS rank FROM a)
+WHERE rank <= 10"""
+
+CLUSTER_PROFILE_SQL = (
+    with_ctes(VALID_READINGS, model_cte("m", "press_states_k7"), assigned_cte(), LATEST_LABELS,
+              """labeled AS (SELECT a.point_id, a.cluster_id, a.distance, lab.label
+  FROM a LEFT JOIN lab ON lab.key = list_transform(a.features, lambda x: x + 0.0))""",
+              MAJORITY.replace("FROM labeled GROUP BY ALL", "FROM labeled WHERE label IS NOT NULL GROUP BY ALL"),
+              """per AS (SELECT cluster_id, count(*)::BIGINT AS n, sum(distance * distance) AS sse,
+       count(label)::BIGINT AS labeled FROM labeled GROUP BY ALL)""")
+    + """SELECT per.cluster_id, m.centroid, per.n, per.sse, per.labeled, maj.cluster_label,
+       coalesce(maj.votes, 0)::BIGINT AS votes,
+       CASE WHEN per.labeled > 0 THEN maj.votes / per.labeled END AS purity
+FROM per JOIN m USING (cluster_id) LEFT JOIN maj USING (cluster_id)"""
+)
+
+HOURLY_COUNTS_SQL = SCORED + """SELECT time_bucket(INTERVAL 1 HOUR, observed_at) AS window_start, cluster_id,
+       count(*)::BIGINT AS n,
+       count(*) FILTER (WHERE ingested_at > observed_at + INTERVAL 1 HOUR)::BIGINT AS n_late
+FROM a GROUP BY ALL"""
+
+CLUSTER_SIZES_SQL = SCORED + """SELECT cluster_id, count(*)::BIGINT AS n, avg(distance) AS mean_distance,
+       max(observed_at) AS last_observed_at FROM a GROUP BY ALL"""
