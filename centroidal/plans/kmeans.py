@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from centroidal.functions.vectors import MAX_DOUBLE, Metric, sql_distance, sql_double
 from centroidal.operators.assign import nearest
 from centroidal.operators.centroids import DEFAULT_TOL, sample_centroids
-from centroidal.sources.tables import collect_centroids
+from centroidal.sources.tables import collect_centroids, spread
 
 Model = list[tuple[int, list[float]]]
 
@@ -74,11 +74,7 @@ def coordinate_frame(points: DataFrame, dim: int, weight: str | None = None) ->
     cols = [F.expr(f"get(features, {i})").alias(f"x{i}") for i in range(dim)]
     if weight is not None:
         cols.append(F.col(weight).cast("double").alias("w"))
-    frame = points.select(*cols)
-    parallelism = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < parallelism:
-        frame = frame.repartition(parallelism)
-    return frame
+    return spread(points.select(*cols))
 
 
 def _step_aggregate(

@@ -76,6 +76,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/centroidal/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame over at least the default parallelism, so a small input
+    read as one split still uses every core and writes several part files.
+    Inputs that already have enough partitions are left as they are."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def first_by_order(df: DataFrame, keys: list[str], order_cols: list, n: int, rank_col: str = "rank") -> DataFrame:
     """Keep the first ``n`` rows of each key group in the given order.
 
