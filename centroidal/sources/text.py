@@ -29,15 +29,19 @@ TRUTH_PATTERN = r"(?s)^(.*),([^,]*)$"
 
 
 def lines_from_files(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of text files as ``(line_id, file_path, value)``.
+    """Lines of text files as ``(line_id, file_path, line_no, value, landed_at)``.
 
     ``line_id`` is assigned on the scan, before any shuffle, and increases
     within a file; it is unique but depends on how the files were split.
+    ``line_no`` is unknown for split files and left null; ``landed_at`` is the
+    file's modification time.
     """
     return spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_path"),
+        F.lit(None).cast("bigint").alias("line_no"),
         "value",
+        F.col("_metadata.file_modification_time").alias("landed_at"),
     )
 
 

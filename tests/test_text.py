@@ -174,3 +174,24 @@ def test_run_outputs(spark, sf001):
     report = {r.run_id: r for r in textjobs.evaluate_run_outputs_job(spark, sf001).collect()}
     assert sum(1 for r in report.values() if r.complete) == len(runs)
     assert all(r.bad_lines == 0 for r in report.values() if r.complete)
+
+
+def test_whole_text_job_on_files(spark, scratch):
+    # Made-up point and truth files for the test: two blobs, one junk line.
+    pts = ["0,4", "0,6", "2,4", "2,6", "10,20", "10,22", "12,20", "12,22", "x,y"]
+    truth = ["0,4,a", "0,6,a", "2,4,a", "2,6,b", "10,20,b", "10,22,b", "12,20,b", "12,22,b", "idle"]
+    spark.createDataFrame([(v,) for v in pts], "value string").repartition(3).write.text(f"{scratch}/points")
+    spark.createDataFrame([(v,) for v in truth], "value string").coalesce(1).write.text(f"{scratch}/truth")
+    init = [(0, [0.0, 4.0]), (1, [0.0, 6.0])]
+    out = f"{scratch}/out"
+    row = textjobs.cluster_and_evaluate_files(spark, f"{scratch}/points", f"{scratch}/truth", out, k=2, init=init, dim=2).collect()[0]
+    assert (row.n_points, row.n_rejected, row.iterations, row.converged) == (8, 1, 3, True)
+    assert (row.labeled, row.misclassified, row.accuracy) == (8, 1, 0.875)
+    assert sorted(r.value for r in spark.read.text(f"{out}/centroids").collect()) == ["1.0,5.0", "11.0,21.0"]
+    assert spark.read.text(f"{out}/assignments").where(F.col("value").startswith("(1.0,5.0,(")).count() == 4
+    with pytest.raises(Exception):
+        textjobs.cluster_and_evaluate_files(spark, f"{scratch}/points", f"{scratch}/truth", out, k=2, init=init, dim=2)
+    again = textjobs.cluster_and_evaluate_files(
+        spark, f"{scratch}/points", f"{scratch}/truth", out, k=2, init=init, dim=2, mode="overwrite"
+    ).collect()[0]
+    assert again.accuracy == 0.875
