@@ -34,14 +34,22 @@ def lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     ``line_id`` is assigned on the scan, before any shuffle, and increases
     within a file; it is unique but depends on how the files were split.
     ``line_no`` is unknown for split files and left null; ``landed_at`` is the
-    file's modification time.
+    file's modification time. ``file_order`` orders lines as the files read
+    (path, then block within the file, then line), which split packing does
+    not preserve for ``line_id``.
     """
+    line_id = F.monotonically_increasing_id()
     return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
+        line_id.alias("line_id"),
         F.col("_metadata.file_path").alias("file_path"),
         F.lit(None).cast("bigint").alias("line_no"),
         "value",
         F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.struct(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            line_id.alias("line"),
+        ).alias("file_order"),
     )
 
 
@@ -116,11 +124,12 @@ def classify_truth_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_truth_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_truth_lines(lines: DataFrame, order: str = "line_id") -> tuple[DataFrame, DataFrame]:
     """Accepted truth lines ``(line_order, features, label)`` and rejects
-    ``(line_id, file_path, line_no, reason)``."""
+    ``(line_id, file_path, line_no, reason)``; ``order`` names the column that
+    tells a later line from an earlier one."""
     c = classify_truth_lines(lines)
-    accepted = c.where(F.col("reason").isNull()).select(F.col("line_id").alias("line_order"), "features", "label")
+    accepted = c.where(F.col("reason").isNull()).select(F.col(order).alias("line_order"), "features", "label")
     rejected = c.where(F.col("reason").isNotNull()).select("line_id", "file_path", "line_no", "reason")
     return accepted, rejected
 

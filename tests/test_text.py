@@ -195,3 +195,14 @@ def test_whole_text_job_on_files(spark, scratch):
         spark, f"{scratch}/points", f"{scratch}/truth", out, k=2, init=init, dim=2, mode="overwrite"
     ).collect()[0]
     assert again.accuracy == 0.875
+
+
+def test_later_truth_file_wins(spark, scratch):
+    # Made-up truth files for the test; the second file relabels a vector.
+    spark.createDataFrame([("1,2,a",), ("3,4,b",)], "value string").coalesce(1).write.text(f"{scratch}/t/part=0")
+    spark.createDataFrame([("1,2,z",)], "value string").coalesce(1).write.text(f"{scratch}/t/part=1")
+    accepted, _ = tx.ingest_truth_lines(tx.lines_from_files(spark, f"{scratch}/t"), "file_order")
+    from centroidal.operators.labels import latest_labels
+
+    got = {tuple(r.features): r.label for r in latest_labels(accepted).collect()}
+    assert got == {(1.0, 2.0): "z", (3.0, 4.0): "b"}
