@@ -131,3 +131,24 @@ def start_late_window_counts(
         batch.write.mode("overwrite").parquet(batch_path(sink, batch_id))
 
     return start(counts.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
+
+
+def start_hourly_counts_stream(
+    readings: DataFrame, model: Model, sink: str, checkpoint: str, trigger: dict | None = None, late_after: str = "1 hour", dim: int = 8
+) -> StreamingQuery:
+    """Hourly per-cluster counts by observation time, kept as streaming state
+    with no lateness cut-off: a reading counts in the window of its
+    ``observed_at`` however late it arrives, so the final table equals the
+    batch count. The state holds one row per (hour, cluster), and each batch
+    writes the full table as a new version of ``sink``."""
+    valid = readings.where(invalid_reason("features", dim).isNull())
+    scored = assign_nearest(valid.select("features", "observed_at", "ingested_at"), model)
+    late = F.col("ingested_at") > F.col("observed_at") + F.expr(f"INTERVAL {late_after}")
+    counts = scored.groupBy(F.window("observed_at", "1 hour").start.alias("window_start"), "cluster_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(late, F.lit(1))).alias("n_late")
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_version(batch, sink, batch_id)
+
+    return start(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint, trigger)

@@ -98,3 +98,20 @@ def test_point_ingest_stream(spark, scratch):
     assert sorted(r.point_id for r in pts.collect()) == [1, 3]
     q = scoring.read_batches(spark, f"{scratch}/q", ingest.REJECTS_SCHEMA).collect()
     assert [(r.line_id, r.reason) for r in q] == [(2, "not_numeric")]
+
+
+def test_hourly_stream_equals_batch_counts(spark, scratch):
+    from centroidal.plans.scoring import hourly_cluster_counts
+    from centroidal.operators.assign import assign_nearest
+    from centroidal.operators.validate import valid_points
+
+    landing = f"{scratch}/landing"
+    src = spark.readStream.schema(SCHEMA).parquet(f"{landing}/*")
+    chunks = [_readings(spark, 0, 40, 1), _readings(spark, 40, 40, 5), _readings(spark, 80, 40, 1)]
+    for i, df in enumerate(chunks):
+        df.write.parquet(f"{landing}/chunk-{i}")
+        scoring.start_hourly_counts_stream(src, MODEL, f"{scratch}/h", f"{scratch}/ckpt", {"availableNow": True}).awaitTermination()
+    streamed = sorted(tuple(r) for r in scoring.read_latest(spark, f"{scratch}/h").collect())
+    everything = chunks[0].unionByName(chunks[1]).unionByName(chunks[2])
+    batch = hourly_cluster_counts(assign_nearest(valid_points(everything), MODEL))
+    assert streamed == sorted(tuple(r) for r in batch.collect())
