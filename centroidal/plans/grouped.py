@@ -5,11 +5,13 @@ The models live in a DataFrame, one row per group with its k centroids in an
 array, so nothing grows on the driver with the number of groups. Each step
 joins the points of still-running groups to their group's centroids, assigns,
 and aggregates per ``(group, cluster)`` with map-side combining, so a group
-holding a third of all points costs partial sums, not one task. The state is
-checkpointed to the shared checkpoint folder after each step, which cuts
-lineage and survives lost executors. The model side of the join is broadcast
-only when its measured size is under a bound; beyond it the join shuffles and
-adaptive execution splits skewed partitions.
+holding a third of all points costs partial sums, not one task. After each
+step the state is written as a Parquet table under the shared checkpoint
+folder and read back, which cuts lineage, survives lost executors, and costs
+one job per step (``Dataset.checkpoint`` would compute the step twice). The
+model side of the join is broadcast only when its measured size is under a
+bound; beyond it the join shuffles and adaptive execution splits skewed
+partitions.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from centroidal.operators.centroids import DEFAULT_TOL, sample_centroids_per_group
 from centroidal.plans.kmeans import check_parameters
+from centroidal.sources.tables import scratch_path
 
 # Broadcast the per-group models only below this many coordinates in total.
 BROADCAST_COORDINATES = 4_000_000
@@ -45,6 +48,14 @@ def fit_per_group(
     Returns ``(*keys, cluster_id, centroid, n, iterations, converged)``.
     """
     check_parameters(k, max_iter)
+    spark = points.sparkSession
+    state_dir = scratch_path(spark, "group-fit")
+
+    def saved(df: DataFrame, step: int) -> DataFrame:
+        path = f"{state_dir}/step={step:04d}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
     coords = points.select(*keys, *[F.expr(f"get(features, {i})").alias(f"x{i}") for i in range(dim)]).persist(
         StorageLevel.MEMORY_AND_DISK
     )
@@ -53,10 +64,10 @@ def fit_per_group(
         state = drawn.groupBy(*keys).agg(
             F.array_sort(F.collect_list(F.struct("cluster_id", "centroid", F.lit(0).cast("long").alias("n")))).alias("cs")
         ).select(*keys, "cs", F.lit(0).alias("iterations"), F.lit(False).alias("converged"), F.lit(False).alias("done"))
-        state = state.checkpoint(eager=True)
+        state = saved(state, 0)
         point_arr = _point_array(dim)
         dist = f"sqrt(aggregate(zip_with({point_arr}, c.centroid, (a, b) -> (a - b) * (a - b)), 0D, (s, v) -> s + v))"
-        for _ in range(max_iter):
+        for step in range(1, max_iter + 1):
             active = state.where(~F.col("done"))
             n_active = active.count()
             if n_active == 0:
@@ -96,7 +107,7 @@ def fit_per_group(
                 converged.alias("converged"),
                 (converged | (F.col("iterations") >= max_iter)).alias("done"),
             )
-            state = updated.unionByName(state.where(F.col("done"))).checkpoint(eager=True)
+            state = saved(updated.unionByName(state.where(F.col("done"))), step)
         out = state.select(*keys, F.explode("cs").alias("c"), "iterations", "converged")
         return out.select(
             *keys,
