@@ -50,11 +50,14 @@ def _literal_model(centroids: Centroids) -> str:
     ) + ")"
 
 
-def nearest_sql(xs: Sequence[str], centroids: Centroids, metric: str = "euclidean") -> str:
+def nearest_sql(xs: Sequence[str], centroids: Centroids, metric: str = "euclidean", unrolled: bool | None = None) -> str:
     """SQL text of the struct ``(distance, cluster_id)`` of the nearest centroid
-    to the point with coordinate expressions ``xs``."""
+    to the point with coordinate expressions ``xs``; ``unrolled`` forces a form,
+    and by default small models are unrolled."""
     dim = model_dim(centroids)
-    if len(centroids) * dim <= UNROLLED_TERMS:
+    if unrolled is None:
+        unrolled = len(centroids) * dim <= UNROLLED_TERMS
+    if unrolled:
         scored = [
             f"named_struct('distance', {sql_distance(metric, xs, [sql_double(v) for v in c])}, 'cluster_id', {int(cid)})"
             for cid, c in centroids
@@ -65,7 +68,9 @@ def nearest_sql(xs: Sequence[str], centroids: Centroids, metric: str = "euclidea
     return f"array_min(transform({_literal_model(centroids)}, m -> named_struct('distance', {dist}, 'cluster_id', m.cluster_id)))"
 
 
-def nearest(xs: Sequence[Column | str], centroids: Centroids, metric: str | Metric = "euclidean") -> Column:
+def nearest(
+    xs: Sequence[Column | str], centroids: Centroids, metric: str | Metric = "euclidean", unrolled: bool | None = None
+) -> Column:
     """Struct ``(distance, cluster_id)`` of the nearest centroid.
 
     ``metric`` is a built-in name or a caller's function of two lists of
@@ -75,7 +80,7 @@ def nearest(xs: Sequence[Column | str], centroids: Centroids, metric: str | Metr
     if isinstance(metric, str):
         texts = [x if isinstance(x, str) else None for x in xs]
         if all(t is not None for t in texts):
-            return F.expr(nearest_sql(texts, centroids, metric))
+            return F.expr(nearest_sql(texts, centroids, metric, unrolled))
     m = resolve_metric(metric)
     cols = [F.expr(x) if isinstance(x, str) else x for x in xs]
     scored = [

@@ -32,8 +32,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centroidal.functions.vectors import MAX_DOUBLE, Metric, sql_distance, sql_double
-from centroidal.operators.assign import nearest
+from centroidal.functions.vectors import MAX_DOUBLE, Metric
+from centroidal.operators.assign import UNROLLED_TERMS, nearest, nearest_sql
 from centroidal.operators.centroids import DEFAULT_TOL, sample_centroids
 from centroidal.sources.tables import collect_centroids, spread
 
@@ -88,9 +88,14 @@ def _step_aggregate(
             F.lit(run_id).alias("run"), nearest(names, model, metric)["cluster_id"].alias("cluster_id"), *names, *extra
         )
     else:
+        # Unroll only while all models together stay small enough for one
+        # generated method; otherwise scan each model as a literal array.
+        unrolled = sum(len(model) for _, model in runs) * dim <= UNROLLED_TERMS
         choices = F.array(
             *[
-                F.struct(F.lit(run_id).alias("run"), nearest(names, model, metric)["cluster_id"].alias("cluster_id"))
+                F.struct(
+                    F.lit(run_id).alias("run"), nearest(names, model, metric, unrolled)["cluster_id"].alias("cluster_id")
+                )
                 for run_id, model in runs
             ]
         )
@@ -204,10 +209,10 @@ def sse_per_run(points: DataFrame, models: Mapping[Hashable, Model], dim: int) -
     centroid, for several models in one pass."""
     xs = [f"get(features, {i})" for i in range(dim)]
     keys = list(models)
-    aggs = []
-    for i, key in enumerate(keys):
-        terms = [sql_distance("squared_euclidean", xs, [sql_double(v) for v in c]) for _, c in models[key]]
-        best = terms[0] if len(terms) == 1 else "least(" + ", ".join(terms) + ")"
-        aggs.append(F.expr(f"sum({best})").alias(f"r{i}"))
+    unrolled = sum(len(m) for m in models.values()) * dim <= UNROLLED_TERMS
+    aggs = [
+        F.expr(f"sum(({nearest_sql(xs, models[key], 'squared_euclidean', unrolled)}).distance)").alias(f"r{i}")
+        for i, key in enumerate(keys)
+    ]
     row = points.agg(*aggs).collect()[0]
     return {key: float(row[f"r{i}"]) if row[f"r{i}"] is not None else 0.0 for i, key in enumerate(keys)}
