@@ -12,7 +12,7 @@ from centroidal.operators import evaluate as ev
 from centroidal.operators.assign import assign_nearest
 from centroidal.operators.centroids import DEFAULT_TOL, sample_centroids, sample_centroids_per_group
 from centroidal.operators.labels import attach_labels
-from centroidal.operators.validate import DEFAULT_DIM, rejected_points, valid_points
+from centroidal.operators.validate import DEFAULT_DIM, distinct_vectors, rejected_points, valid_points
 from centroidal.plans.grouped import fit_per_group
 from centroidal.plans.kmeans import FitState, Model, check_parameters, fit_kmeans, fit_result, lloyd, seeded_model, sse_per_run
 from centroidal.plans.reference_sql import VALID_READINGS, with_ctes
@@ -24,7 +24,11 @@ def valid_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_centroids_job(spark: SparkSession, tables_dir: str, k: int = 7, seed: int = 42) -> DataFrame:
-    return sample_centroids(valid_readings(spark, tables_dir).select("point_id", "features"), k, seed)
+    """Starting centroids drawn from the valid readings; no valid reading is an error."""
+    drawn = sample_centroids(valid_readings(spark, tables_dir).select("point_id", "features"), k, seed)
+    if drawn.limit(1).count() == 0:
+        raise ValueError("no valid reading to draw centroids from")
+    return drawn
 
 
 def fit_kmeans_job(spark: SparkSession, tables_dir: str, k: int = 7, max_iter: int = 20, tol: float = DEFAULT_TOL, seed: int = 42, metric="euclidean") -> DataFrame:
@@ -32,6 +36,18 @@ def fit_kmeans_job(spark: SparkSession, tables_dir: str, k: int = 7, max_iter: i
     return fit_result(spark, fit_kmeans(points, k, max_iter, tol, seed, metric=metric))
 
 
+def fit_kmeans_weighted_job(spark: SparkSession, tables_dir: str, k: int = 7, max_iter: int = 20, tol: float = DEFAULT_TOL, seed: int = 42) -> DataFrame:
+    """:func:`fit_kmeans_job` over distinct vectors weighted by how many valid
+    readings hold them. Seeds are drawn from the readings as before, so the
+    fit is the same (up to summation order); each step reads a repeated vector,
+    such as the all-zero one, once instead of once per reading."""
+    readings = valid_readings(spark, tables_dir)
+    start = seeded_model(readings.select("point_id", "features"), k, seed)
+    weighted = distinct_vectors(tables.readings(spark, tables_dir)).select("features", "n")
+    state = fit_kmeans(weighted, k, max_iter, tol, init=start, weight="n")
+    return fit_result(spark, state)
+
+
 def fit_kmeans_manhattan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_kmeans_job(spark, tables_dir, metric="manhattan")
 

@@ -117,3 +117,13 @@ def test_lineitem_fit_matches_numpy(spark, sf001):
     cents, counts, it, conv = lloyd(x, start, 50, 1e-4)
     rows = fitting.cluster_lineitem_lines_job(spark, sf001).collect()
     _check(rows, cents, counts, it, conv)
+
+
+def test_weighted_fit_equals_row_fit(spark, sf001):
+    rows = {r.cluster_id: r for r in fitting.fit_kmeans_job(spark, sf001).collect()}
+    weighted = {r.cluster_id: r for r in fitting.fit_kmeans_weighted_job(spark, sf001).collect()}
+    assert sorted(rows) == sorted(weighted)
+    for cid, r in rows.items():
+        w = weighted[cid]
+        assert (w.n, w.iterations, w.converged) == (r.n, r.iterations, r.converged)
+        assert np.allclose(w.centroid, r.centroid, rtol=1e-9)
