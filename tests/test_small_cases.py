@@ -192,3 +192,15 @@ def test_merge_prefers_updates_and_newer_lines(spark):
     upd = spark.createDataFrame([(10, [2.0], "B"), (11, [3.0], "n"), (9, [2.0], "old")], "line_order bigint, features array<double>, label string")
     got = {tuple(r.features): (r.label, r.origin, r.n_rows) for r in merge_labels(base, upd).collect()}
     assert got == {(1.0,): ("c", "base", 2), (2.0,): ("B", "update", 3), (3.0,): ("n", "update", 1)}
+
+
+def test_loop_convergence_agrees_with_table_form(spark, blobs, scratch):
+    from centroidal.plans.fitting import snapshot_writer
+
+    init = [(0, [0.0, 4.0]), (1, [0.0, 6.0])]
+    snaps = f"{scratch}/snaps"
+    spark.createDataFrame([("m", 0, c, v, None) for c, v in init], "model_id string, step int, cluster_id int, centroid array<double>, saved_at timestamp").write.parquet(snaps)
+    state = fit_kmeans(blobs, 2, init=init, on_step=snapshot_writer(spark, snaps, "m"))
+    table = {r.step: r.converged for r in has_converged(centroid_shift(spark.read.parquet(snaps))).collect()}
+    assert table == {1: False, 2: False, 3: True}
+    assert state.converged == table[state.iterations]
