@@ -15,7 +15,7 @@ from centroidal.operators.labels import attach_labels
 from centroidal.operators.validate import DEFAULT_DIM, distinct_vectors, rejected_points, valid_points
 from centroidal.plans.grouped import fit_per_group
 from centroidal.plans.kmeans import FitState, Model, check_parameters, fit_kmeans, fit_result, lloyd, seeded_model, sse_per_run
-from centroidal.plans.reference_sql import VALID_READINGS, with_ctes
+from centroidal.plans.sql_statements import VALID_READINGS, with_ctes
 from centroidal.sources import tables
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centroidal.operators import centroids as ct
-from centroidal.plans.reference_sql import with_ctes
+from centroidal.plans.sql_statements import with_ctes
 from centroidal.sources import tables
 from centroidal.sources.text import centroid_lines, write_lines
 

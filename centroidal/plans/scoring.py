@@ -16,7 +16,7 @@ from centroidal.operators.assign import assign_nearest, centroid_distances
 from centroidal.operators.centroids import cluster_means, cluster_sums, step_report
 from centroidal.operators.labels import attach_labels
 from centroidal.operators.validate import DEFAULT_DIM, rejected_points, valid_points
-from centroidal.plans.reference_sql import EUCLIDEAN, LATEST_LABELS, MAJORITY, MANHATTAN, SCORED, SCORED_LABELED, VALID_READINGS, assigned_cte, model_cte, with_ctes
+from centroidal.plans.sql_statements import EUCLIDEAN, LATEST_LABELS, MAJORITY, MANHATTAN, SCORED, SCORED_LABELED, VALID_READINGS, assigned_cte, model_cte, with_ctes
 from centroidal.sources import tables
 from centroidal.sources.text import assignment_lines, write_lines
 from centroidal.sources.versioned import upsert_by_key

@@ -27,10 +27,10 @@ def test_second_resume_continues_from_newest_snapshot(spark, sf001, scratch):
     )
     if next(iter(first.values())).converged:
         assert state.iterations == it + 1 and state.converged
-    original_last = spark.read.parquet(f"{sf001}/models.parquet").where("model_id = 'line_b_k7'").agg(F.max("step")).collect()[0][0]
-    new_steps = spark.read.parquet(f"{scratch}/snapshots").where(F.col("step") > original_last).groupBy("step").count()
+    saved_last = spark.read.parquet(f"{sf001}/models.parquet").where("model_id = 'line_b_k7'").agg(F.max("step")).collect()[0][0]
+    new_steps = spark.read.parquet(f"{scratch}/snapshots").where(F.col("step") > saved_last).groupBy("step").count()
     assert {r["count"] for r in new_steps.collect()} == {7}
-    assert new_steps.count() == state.iterations - original_last
+    assert new_steps.count() == state.iterations - saved_last
 
 
 def test_table_job_writes_and_refuses_existing_outputs(spark, sf001, scratch):
