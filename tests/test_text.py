@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from centroidal.functions.numbers import format_double
 from centroidal.plans import history, textjobs
+from centroidal.sources import tables
 from centroidal.sources import text as tx
 
 
@@ -206,3 +207,64 @@ def test_later_truth_file_wins(spark, scratch):
 
     got = {tuple(r.features): r.label for r in latest_labels(accepted).collect()}
     assert got == {(1.0, 2.0): "z", (3.0, 4.0): "b"}
+
+
+NUMBER = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?$")
+SPECIAL = re.compile(r"^[+-]?(NaN|Infinity)$")
+TRIM = "".join(chr(c) for c in range(0x21))
+
+
+def _fields(text: str) -> list[str]:
+    fields = text.split(",")
+    while fields and fields[-1] == "":
+        fields.pop()
+    return [f.strip(TRIM) for f in fields]
+
+
+def _value(f: str) -> float:
+    if SPECIAL.match(f):
+        return float(f.replace("Infinity", "inf"))
+    return float(f.rstrip("dDfF"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_truth_ingest_matches_python_rule(spark, data_root, folder):
+    from centroidal.plans import quality
+
+    tables_dir = f"{data_root}/{folder}"
+    lines = spark.read.parquet(f"{tables_dir}/annotation_lines.parquet").select("line_id", "value").collect()
+    latest: dict = {}
+    for r in sorted(lines, key=lambda r: r.line_id):
+        if "," not in r.value:
+            continue
+        vec, label = r.value.rsplit(",", 1)
+        fields = _fields(vec)
+        if not fields or not all(NUMBER.match(f) or SPECIAL.match(f) for f in fields):
+            continue
+        key = tuple(_value(f) + 0.0 for f in fields)
+        n = latest.get(key, (None, None, 0))[2]
+        latest[key] = (label, r.line_id, n + 1)
+    got = quality.ingest_truth_files_job(spark, tables_dir, out_dir=tables.scratch_path(spark, "t")).collect()
+    mine = {tuple(v + 0.0 for v in r.features): (r.label, r.line_order, r.n_lines) for r in got}
+    assert len(got) == len(mine)
+    assert mine == latest
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_assignment_numbering_matches_python_rule(spark, data_root, folder):
+    tables_dir = f"{data_root}/{folder}"
+    rows = spark.read.parquet(f"{tables_dir}/run_lines.parquet").collect()
+    finished = {r.run_id for r in rows if r.kind == "centroids"}
+    pattern = re.compile(r"^\((.*),\((.*),1\)\)$")
+    per_run: dict = {}
+    for r in rows:
+        if r.kind == "assignments" and r.run_id in finished:
+            m = pattern.match(r.value)
+            cent = tuple(_value(f) + 0.0 for f in _fields(m.group(1)))
+            per_run.setdefault(r.run_id, {})[r.line_id] = cent
+    want = {}
+    for run, by_line in per_run.items():
+        order = {c: i for i, c in enumerate(sorted(set(by_line.values())))}
+        want.update({line: order[c] for line, c in by_line.items()})
+    got = {r.line_id: r.cluster_id for r in textjobs.read_assignments_job(spark, tables_dir).collect()}
+    assert got == want
