@@ -24,6 +24,7 @@ def test_printed_doubles_read_back_exactly(spark, values):
 
 
 def _points(spark, seed: int, n: int = 400):
+    # Made-up blobs of 3-dimensional points with a made-up two-valued label.
     rnd = np.random.default_rng(seed)
     centers = rnd.uniform(-50, 50, size=(4, 3))
     x = centers[rnd.integers(0, 4, n)] + rnd.normal(0, 4, size=(n, 3))

@@ -15,6 +15,7 @@ from centroidal.operators.validate import count_points, distinct_vectors, reject
 from centroidal.plans.grouped import fit_per_group
 from centroidal.plans.kmeans import fit_kmeans, lloyd
 
+# Two made-up blobs of points with hand-assigned labels.
 BLOBS = [
     (0, [0.0, 4.0], "a"),
     (1, [0.0, 6.0], "a"),

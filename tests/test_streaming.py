@@ -13,6 +13,7 @@ SCHEMA = "point_id bigint, source string, features array<double>, observed_at ti
 
 
 def _readings(spark, start: int, n: int, hour: int):
+    # Made-up sensor readings for the test; every seventh one holds a NaN.
     t0 = dt.datetime(2026, 3, 1, hour, 0, 0)
     rows = []
     for i in range(start, start + n):

@@ -51,6 +51,8 @@ def test_format_double_is_shortest_jvm_text(spark):
     assert back == 0
 
 
+# Made-up point lines, some deliberately malformed (header, junk, byte-order
+# mark, decimal commas), with the reason each should get.
 LINES = [
     ("1,2,3,4,5,6,7,8", None),
     (" 1.5 ,1e3,2,3,4,5,6,7,", None),
