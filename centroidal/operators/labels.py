@@ -24,6 +24,33 @@ def match_key(features: str = "features", match: str = "exact") -> Column:
     raise ValueError(f"match must be 'exact' or 'value_set', not {match!r}")
 
 
+def _per_key(truth: DataFrame, match: str, order: str, with_labels: bool = False) -> DataFrame:
+    """Truth reduced to one row per vector key: ``(key, w, n_lines, n_labels
+    [, labels])`` where ``w`` is the struct of the latest line.
+
+    Two aggregation levels, both combined map-side: first per (key, label),
+    which also yields the distinct labels, then per key.
+    """
+    keyed = truth.select(
+        match_key("features", match).alias("key"), F.col(order).alias("line_order"), "features", "label"
+    )
+    per_label = keyed.groupBy("key", "label").agg(
+        F.max_by(F.struct("line_order", "features"), "line_order").alias("top"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    latest = F.struct(
+        F.col("top.line_order").alias("line_order"), F.col("top.features").alias("features"), "label"
+    )
+    aggs = [
+        F.max_by(latest, "top.line_order").alias("w"),
+        F.sum("n").alias("n_lines"),
+        F.count(F.lit(1)).alias("n_labels"),
+    ]
+    if with_labels:
+        aggs.append(F.array_sort(F.collect_list("label")).alias("labels"))
+    return per_label.groupBy("key").agg(*aggs)
+
+
 def latest_labels(truth: DataFrame, match: str = "exact", order: str = "line_order") -> DataFrame:
     """One row per vector key: ``(key, line_order, features, label, n_lines, n_labels)``.
 
@@ -31,31 +58,15 @@ def latest_labels(truth: DataFrame, match: str = "exact", order: str = "line_ord
     ``line_order`` of each key gives label and features. Labels are kept and
     compared exactly.
     """
-    keyed = truth.select(match_key("features", match).alias("key"), F.col(order).alias("line_order"), "features", "label")
-    per_label = keyed.groupBy("key", "label").agg(
-        F.max_by(F.struct("line_order", "features"), "line_order").alias("top"), F.count(F.lit(1)).alias("n")
+    return _per_key(truth, match, order).select(
+        "key", "w.line_order", "w.features", "w.label", "n_lines", "n_labels"
     )
-    return per_label.groupBy("key").agg(
-        F.max_by(F.struct(F.col("top.line_order").alias("line_order"), F.col("top.features").alias("features"), "label"), "top.line_order").alias("w"),
-        F.sum("n").alias("n_lines"),
-        F.count(F.lit(1)).alias("n_labels"),
-    ).select("key", "w.line_order", "w.features", "w.label", "n_lines", "n_labels")
 
 
 def label_conflicts(truth: DataFrame, match: str = "exact") -> DataFrame:
     """Vector keys holding at least two distinct labels, with the sorted list
     of those labels (bounded by the distinct labels of one vector)."""
-    keyed = truth.select(match_key("features", match).alias("key"), "line_order", "features", "label")
-    per_label = keyed.groupBy("key", "label").agg(
-        F.max_by(F.struct("line_order", "features"), "line_order").alias("top"), F.count(F.lit(1)).alias("n")
-    )
-    grouped = per_label.groupBy("key").agg(
-        F.max_by(F.struct(F.col("top.line_order").alias("line_order"), F.col("top.features").alias("features"), "label"), "top.line_order").alias("w"),
-        F.sum("n").alias("n_lines"),
-        F.count(F.lit(1)).alias("n_labels"),
-        F.array_sort(F.collect_list("label")).alias("labels"),
-    )
-    return grouped.where(F.col("n_labels") >= 2).select(
+    return _per_key(truth, match, "line_order", with_labels=True).where(F.col("n_labels") >= 2).select(
         F.col("w.line_order").alias("line_order"),
         F.col("w.features").alias("features"),
         "n_lines",
@@ -81,7 +92,10 @@ def attach_labels(points: DataFrame, truth: DataFrame, match: str = "exact", on_
     if on_missing == "error":
         out = out.withColumn(
             "label",
-            F.when(F.col("line_order").isNull(), F.raise_error(F.concat(F.lit("no truth label for point "), F.col("point_id").cast("string")))).otherwise(F.col("label")),
+            F.when(
+                F.col("line_order").isNull(),
+                F.raise_error(F.concat(F.lit("no truth label for point "), F.col("point_id").cast("string"))),
+            ).otherwise(F.col("label")),
         )
     elif on_missing not in ("drop", "null"):
         raise ValueError("on_missing must be 'drop', 'null' or 'error'")
