@@ -50,7 +50,12 @@ def _literal_model(centroids: Centroids) -> str:
     ) + ")"
 
 
-def nearest_sql(xs: Sequence[str], centroids: Centroids, metric: str = "euclidean", unrolled: bool | None = None) -> str:
+def nearest_sql(
+    xs: Sequence[str],
+    centroids: Centroids,
+    metric: str = "euclidean",
+    unrolled: bool | None = None,
+) -> str:
     """SQL text of the struct ``(distance, cluster_id)`` of the nearest centroid
     to the point with coordinate expressions ``xs``; ``unrolled`` forces a form,
     and by default small models are unrolled."""

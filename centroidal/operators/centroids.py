@@ -63,7 +63,12 @@ def sample_centroids_per_group(
     return ranked.select(*keys, (F.col("_rank") - 1).cast("int").alias("cluster_id"), "point_id", "centroid")
 
 
-def cluster_sums(assigned: DataFrame, dim: int, keys: tuple[str, ...] = ("cluster_id",), weight: str | None = None) -> DataFrame:
+def cluster_sums(
+    assigned: DataFrame,
+    dim: int,
+    keys: tuple[str, ...] = ("cluster_id",),
+    weight: str | None = None,
+) -> DataFrame:
     """Element-wise sum and member count per cluster: ``(*keys, total, n)``.
 
     A two-phase hash aggregate: members are combined in each task before the
@@ -105,7 +110,11 @@ def centroid_shift(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def has_converged(shifts: DataFrame, tol: float = DEFAULT_TOL, keys: tuple[str, ...] = ("model_id", "step")) -> DataFrame:
+def has_converged(
+    shifts: DataFrame,
+    tol: float = DEFAULT_TOL,
+    keys: tuple[str, ...] = ("model_id", "step"),
+) -> DataFrame:
     """Per step: converged when every shift is at most ``tol`` (inclusive)."""
     return shifts.groupBy(*keys).agg(
         F.bool_and(F.col("shift") <= F.lit(tol)).alias("converged"), F.max("shift").alias("max_shift")

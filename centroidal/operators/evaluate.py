@@ -20,7 +20,11 @@ def label_counts(labeled: DataFrame, cluster: str = "cluster_id") -> DataFrame:
     return labeled.groupBy(cluster, "label").agg(F.count(F.lit(1)).alias("n"))
 
 
-def majority_labels(labeled: DataFrame, cluster: str = "cluster_id", counts: DataFrame | None = None) -> DataFrame:
+def majority_labels(
+    labeled: DataFrame,
+    cluster: str = "cluster_id",
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """Most frequent label per cluster: ``(cluster_id, cluster_label, votes, n)``.
 
     Ties go to the smallest label by code point (Spark compares strings as

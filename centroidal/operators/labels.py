@@ -75,7 +75,12 @@ def label_conflicts(truth: DataFrame, match: str = "exact") -> DataFrame:
     )
 
 
-def attach_labels(points: DataFrame, truth: DataFrame, match: str = "exact", on_missing: str = "drop") -> DataFrame:
+def attach_labels(
+    points: DataFrame,
+    truth: DataFrame,
+    match: str = "exact",
+    on_missing: str = "drop",
+) -> DataFrame:
     """Each point with the label of its vector: the point's columns plus
     ``label`` and ``line_order``.
 

@@ -31,12 +31,27 @@ def sample_centroids_job(spark: SparkSession, tables_dir: str, k: int = 7, seed:
     return drawn
 
 
-def fit_kmeans_job(spark: SparkSession, tables_dir: str, k: int = 7, max_iter: int = 20, tol: float = DEFAULT_TOL, seed: int = 42, metric="euclidean") -> DataFrame:
+def fit_kmeans_job(
+    spark: SparkSession,
+    tables_dir: str,
+    k: int = 7,
+    max_iter: int = 20,
+    tol: float = DEFAULT_TOL,
+    seed: int = 42,
+    metric="euclidean",
+) -> DataFrame:
     points = valid_readings(spark, tables_dir).select("point_id", "features")
     return fit_result(spark, fit_kmeans(points, k, max_iter, tol, seed, metric=metric))
 
 
-def fit_kmeans_weighted_job(spark: SparkSession, tables_dir: str, k: int = 7, max_iter: int = 20, tol: float = DEFAULT_TOL, seed: int = 42) -> DataFrame:
+def fit_kmeans_weighted_job(
+    spark: SparkSession,
+    tables_dir: str,
+    k: int = 7,
+    max_iter: int = 20,
+    tol: float = DEFAULT_TOL,
+    seed: int = 42,
+) -> DataFrame:
     """:func:`fit_kmeans_job` over distinct vectors weighted by how many valid
     readings hold them. Seeds are drawn from the readings as before, so the
     fit is the same (up to summation order); each step reads a repeated vector,
@@ -56,7 +71,14 @@ def _sweep_rows(states: dict, sse: dict) -> list:
     return [(key, len(st.centroids), st.iterations, st.converged, sse[key]) for key, st in states.items()]
 
 
-def elbow_sweep_job(spark: SparkSession, tables_dir: str, k_values=range(2, 11), seed: int = 42, max_iter: int = 20, tol: float = DEFAULT_TOL) -> DataFrame:
+def elbow_sweep_job(
+    spark: SparkSession,
+    tables_dir: str,
+    k_values=range(2, 11),
+    seed: int = 42,
+    max_iter: int = 20,
+    tol: float = DEFAULT_TOL,
+) -> DataFrame:
     """Fits for every k advance together, one pass over the points per step.
     The seeds for each k are the first k of one seeded hash order."""
     points = valid_readings(spark, tables_dir).select("point_id", "features")
@@ -67,7 +89,14 @@ def elbow_sweep_job(spark: SparkSession, tables_dir: str, k_values=range(2, 11),
     return spark.createDataFrame(_sweep_rows(states, sse), "k int, clusters int, iterations int, converged boolean, sse double")
 
 
-def best_of_seeds_job(spark: SparkSession, tables_dir: str, seeds=range(1, 6), k: int = 7, max_iter: int = 20, tol: float = DEFAULT_TOL) -> DataFrame:
+def best_of_seeds_job(
+    spark: SparkSession,
+    tables_dir: str,
+    seeds=range(1, 6),
+    k: int = 7,
+    max_iter: int = 20,
+    tol: float = DEFAULT_TOL,
+) -> DataFrame:
     """Restarts from several seeds in one fit loop; the seeds are drawn in one
     job (a per-seed top-k), and the lowest squared error wins, ties to the
     smaller seed."""
@@ -87,11 +116,21 @@ def best_of_seeds_job(spark: SparkSession, tables_dir: str, seeds=range(1, 6), k
     return spark.createDataFrame(rows, "seed int, iterations int, converged boolean, clusters int, sse double, best boolean")
 
 
-def fit_per_source_job(spark: SparkSession, tables_dir: str, k: int = 3, seed: int = 42, max_iter: int = 20, tol: float = DEFAULT_TOL) -> DataFrame:
+def fit_per_source_job(
+    spark: SparkSession,
+    tables_dir: str,
+    k: int = 3,
+    seed: int = 42,
+    max_iter: int = 20,
+    tol: float = DEFAULT_TOL,
+) -> DataFrame:
     points = valid_readings(spark, tables_dir).where(F.col("source").isNotNull()).select("source", "point_id", "features")
     return fit_per_group(points, ["source"], k, seed, max_iter, tol, DEFAULT_DIM)
 
 
+SNAPSHOT_SCHEMA = "model_id string, step int, cluster_id int, centroid array<double>, saved_at timestamp"
+
+
 def snapshot_writer(spark: SparkSession, path: str, model_id: str):
     """A step callback that appends each step's centroids to a snapshot table
     ``(model_id, step, cluster_id, centroid, saved_at)``; k rows per step."""
@@ -99,12 +138,21 @@ def snapshot_writer(spark: SparkSession, path: str, model_id: str):
     def write(_key, step: int, centroids: Model, _counts) -> None:
         now = dt.datetime.now(dt.timezone.utc)
         rows = [(model_id, step, cid, vec, now) for cid, vec in centroids]
-        spark.createDataFrame(rows, "model_id string, step int, cluster_id int, centroid array<double>, saved_at timestamp").coalesce(1).write.mode("append").parquet(path)
+        frame = spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
+        frame.coalesce(1).write.mode("append").parquet(path)
 
     return write
 
 
-def resume_fit(spark: SparkSession, points: DataFrame, snapshots: DataFrame, model_id: str, max_iter: int = 20, tol: float = DEFAULT_TOL, snapshot_path: str | None = None) -> FitState:
+def resume_fit(
+    spark: SparkSession,
+    points: DataFrame,
+    snapshots: DataFrame,
+    model_id: str,
+    max_iter: int = 20,
+    tol: float = DEFAULT_TOL,
+    snapshot_path: str | None = None,
+) -> FitState:
     """Carry a stopped fit on from its newest snapshot to convergence or the
     step cap; new steps are appended to ``snapshot_path`` under the same id."""
     check_parameters(None, max_iter)
@@ -129,7 +177,13 @@ def resume_fit(spark: SparkSession, points: DataFrame, snapshots: DataFrame, mod
     return state
 
 
-def resume_fit_from_snapshot_job(spark: SparkSession, tables_dir: str, model_id: str = "line_b_k7", max_iter: int = 20, out_dir: str | None = None) -> DataFrame:
+def resume_fit_from_snapshot_job(
+    spark: SparkSession,
+    tables_dir: str,
+    model_id: str = "line_b_k7",
+    max_iter: int = 20,
+    out_dir: str | None = None,
+) -> DataFrame:
     """Copy the saved snapshots to a snapshot table, resume the stopped fit
     there, and return its final clusters."""
     out = out_dir or tables.scratch_path(spark, "resume_fit")
@@ -144,7 +198,16 @@ def resume_fit_from_snapshot_job(spark: SparkSession, tables_dir: str, model_id:
     return fit_result(spark, state)
 
 
-def cluster_readings_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = 7, max_iter: int = 20, tol: float = DEFAULT_TOL, seed: int = 42, mode: str = "errorifexists") -> DataFrame:
+def cluster_readings_job(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    k: int = 7,
+    max_iter: int = 20,
+    tol: float = DEFAULT_TOL,
+    seed: int = 42,
+    mode: str = "errorifexists",
+) -> DataFrame:
     """The whole table job: quarantine invalid readings, fit, save the model
     and the assignments, snapshot every step, and report purity."""
     out = out_dir or tables.scratch_path(spark, "cluster_readings")
@@ -175,7 +238,13 @@ def cluster_readings_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     )
 
 
-def cluster_label_classifier_job(spark: SparkSession, tables_dir: str, k: int = 7, seed: int = 42, max_iter: int = 20) -> DataFrame:
+def cluster_label_classifier_job(
+    spark: SparkSession,
+    tables_dir: str,
+    k: int = 7,
+    seed: int = 42,
+    max_iter: int = 20,
+) -> DataFrame:
     """Nearest-centroid classifier: k-means on the training rows, each cluster
     labelled by majority vote, test rows labelled by their nearest cluster."""
     pts = valid_readings(spark, tables_dir).select("point_id", "features")
@@ -185,8 +254,10 @@ def cluster_label_classifier_job(spark: SparkSession, tables_dir: str, k: int =
     test = labeled.where(is_test)
     state = fit_kmeans(train, k, max_iter, DEFAULT_TOL, seed)
     majority = ev.majority_labels(assign_nearest(train, state.centroids))
-    predicted = assign_nearest(test, state.centroids).join(F.broadcast(majority.select("cluster_id", "cluster_label")), "cluster_id", "left")
-    top = train.groupBy("label").count().agg(F.min(F.struct((-F.col("count")).alias("neg"), "label")).alias("b")).select(F.col("b.label").alias("top_label"))
+    cluster_labels = F.broadcast(majority.select("cluster_id", "cluster_label"))
+    predicted = assign_nearest(test, state.centroids).join(cluster_labels, "cluster_id", "left")
+    commonest = F.min(F.struct((-F.col("count")).alias("neg"), "label"))
+    top = train.groupBy("label").count().agg(commonest.alias("b")).select(F.col("b.label").alias("top_label"))
     train_rows = train.agg(F.count(F.lit(1)).alias("train_rows"))
     scored = predicted.crossJoin(top).agg(
         F.count(F.lit(1)).alias("test_rows"),
@@ -200,20 +271,35 @@ def _fit_and_vote(spark: SparkSession, points: DataFrame, state: FitState, with_
     assigned = assign_nearest(points, state.centroids)
     majority = ev.majority_labels(assigned.where(F.col("label").isNotNull()))
     result = fit_result(spark, state).join(majority.select("cluster_id", "cluster_label", "votes"), "cluster_id", "left")
-    cols = ["cluster_id"] + (["centroid"] if with_centroid else []) + ["n", "cluster_label", F.coalesce("votes", F.lit(0)).cast("long").alias("votes"), "iterations", "converged"]
+    votes = F.coalesce("votes", F.lit(0)).cast("long").alias("votes")
+    cols = ["cluster_id"] + (["centroid"] if with_centroid else []) + ["n", "cluster_label", votes, "iterations", "converged"]
     return result.select(*cols)
 
 
-def cluster_embeddings_job(spark: SparkSession, tables_dir: str, k: int = 10, seed: int = 42, max_iter: int = 100) -> DataFrame:
+def cluster_embeddings_job(
+    spark: SparkSession,
+    tables_dir: str,
+    k: int = 10,
+    seed: int = 42,
+    max_iter: int = 100,
+) -> DataFrame:
     emb = tables.table(spark, tables_dir, "embeddings")
     points = emb.select(
-        F.col("vec_id").alias("point_id"), F.col("embedding").cast("array<double>").alias("features"), F.col("label").cast("string").alias("label")
+        F.col("vec_id").alias("point_id"),
+        F.col("embedding").cast("array<double>").alias("features"),
+        F.col("label").cast("string").alias("label"),
     )
     state = fit_kmeans(points, k, max_iter, DEFAULT_TOL, seed)
     return _fit_and_vote(spark, points, state, with_centroid=False)
 
 
-def cluster_event_slots_job(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 42, max_iter: int = 50) -> DataFrame:
+def cluster_event_slots_job(
+    spark: SparkSession,
+    tables_dir: str,
+    k: int = 5,
+    seed: int = 42,
+    max_iter: int = 50,
+) -> DataFrame:
     ev_df = tables.table(spark, tables_dir, "events").where(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
     points = ev_df.select(
         F.col("event_id").alias("point_id"),

@@ -77,7 +77,8 @@ def fit_per_group(
                 models = F.broadcast(models)
             joined = coords.join(models, keys)
             best = F.expr(f"array_min(transform(cs, c -> named_struct('d', {dist}, 'cluster_id', c.cluster_id))).cluster_id")
-            sums = joined.select(*keys, best.alias("cluster_id"), *[f"x{i}" for i in range(dim)]).groupBy(*keys, "cluster_id").agg(
+            tagged = joined.select(*keys, best.alias("cluster_id"), *[f"x{i}" for i in range(dim)])
+            sums = tagged.groupBy(*keys, "cluster_id").agg(
                 *[F.sum(f"x{i}").alias(f"s{i}") for i in range(dim)], F.count(F.lit(1)).alias("n")
             )
             means = sums.select(

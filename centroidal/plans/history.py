@@ -20,7 +20,11 @@ def has_converged_job(spark: SparkSession, tables_dir: str, tol: float = ct.DEFA
     return ct.has_converged(centroid_shift_job(spark, tables_dir), tol)
 
 
-def convergence_from_history_job(spark: SparkSession, tables_dir: str, tol: float = ct.DEFAULT_TOL) -> DataFrame:
+def convergence_from_history_job(
+    spark: SparkSession,
+    tables_dir: str,
+    tol: float = ct.DEFAULT_TOL,
+) -> DataFrame:
     return ct.convergence_from_history(tables.snapshots(tables.models(spark, tables_dir)), tol)
 
 
@@ -31,7 +35,12 @@ def final_centroids(models_df: DataFrame) -> DataFrame:
     return snaps.join(last, ["model_id", "step"]).select("model_id", "cluster_id", "centroid")
 
 
-def write_centroids_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, mode: str = "errorifexists") -> DataFrame:
+def write_centroids_job(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    mode: str = "errorifexists",
+) -> DataFrame:
     """Write each model's final centroids as headerless text, one folder per
     model (``model_id=<id>/part-*``), and return the written lines."""
     lines = centroid_lines(final_centroids(tables.models(spark, tables_dir))).select("model_id", "cluster_id", "line")

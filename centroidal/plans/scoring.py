@@ -16,7 +16,18 @@ from centroidal.operators.assign import assign_nearest, centroid_distances
 from centroidal.operators.centroids import cluster_means, cluster_sums, step_report
 from centroidal.operators.labels import attach_labels
 from centroidal.operators.validate import DEFAULT_DIM, rejected_points, valid_points
-from centroidal.plans.sql_statements import EUCLIDEAN, LATEST_LABELS, MAJORITY, MANHATTAN, SCORED, SCORED_LABELED, VALID_READINGS, assigned_cte, model_cte, with_ctes
+from centroidal.plans.sql_statements import (
+    EUCLIDEAN,
+    LATEST_LABELS,
+    MAJORITY,
+    MANHATTAN,
+    SCORED,
+    SCORED_LABELED,
+    VALID_READINGS,
+    assigned_cte,
+    model_cte,
+    with_ctes,
+)
 from centroidal.sources import tables
 from centroidal.sources.text import assignment_lines, write_lines
 from centroidal.sources.versioned import upsert_by_key
@@ -24,7 +35,12 @@ from centroidal.sources.versioned import upsert_by_key
 PRESS_MODEL = "press_states_k7"
 
 
-def model(spark: SparkSession, tables_dir: str, model_id: str = PRESS_MODEL, step: int | None = None) -> tuple[list, int]:
+def model(
+    spark: SparkSession,
+    tables_dir: str,
+    model_id: str = PRESS_MODEL,
+    step: int | None = None,
+) -> tuple[list, int]:
     """A saved model's centroids at ``step`` (default: its last) and that step."""
     cents = tables.model_centroids(tables.models(spark, tables_dir), model_id, step)
     rows = cents.collect()
@@ -37,7 +53,13 @@ def valid_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_points(tables.readings(spark, tables_dir), DEFAULT_DIM)
 
 
-def assigned_readings(spark: SparkSession, tables_dir: str, model_id: str = PRESS_MODEL, metric="euclidean", step: int | None = None) -> DataFrame:
+def assigned_readings(
+    spark: SparkSession,
+    tables_dir: str,
+    model_id: str = PRESS_MODEL,
+    metric="euclidean",
+    step: int | None = None,
+) -> DataFrame:
     """Valid readings with ``cluster_id`` and ``distance`` under a saved model."""
     cents, _ = model(spark, tables_dir, model_id, step)
     return assign_nearest(valid_readings(spark, tables_dir), cents, metric)
@@ -62,7 +84,12 @@ def assign_custom_distance_job(spark: SparkSession, tables_dir: str) -> DataFram
     return assigned_readings(spark, tables_dir, PRESS_MODEL, "manhattan").select("point_id", "cluster_id", "distance")
 
 
-def assignment_changes_job(spark: SparkSession, tables_dir: str, model_id: str = "press_states_k9", old_step: int = 2) -> DataFrame:
+def assignment_changes_job(
+    spark: SparkSession,
+    tables_dir: str,
+    model_id: str = "press_states_k9",
+    old_step: int = 2,
+) -> DataFrame:
     """Readings whose nearest cluster differs between two snapshots; both
     assignments are computed in the same projection."""
     old, _ = model(spark, tables_dir, model_id, old_step)
@@ -72,7 +99,11 @@ def assignment_changes_job(spark: SparkSession, tables_dir: str, model_id: str =
     )
     b = assign_nearest(a, new)
     return b.where(F.col("old_cluster_id") != F.col("cluster_id")).select(
-        "point_id", "old_cluster_id", F.col("cluster_id").alias("new_cluster_id"), "old_distance", F.col("distance").alias("new_distance")
+        "point_id",
+        "old_cluster_id",
+        F.col("cluster_id").alias("new_cluster_id"),
+        "old_distance",
+        F.col("distance").alias("new_distance"),
     )
 
 
@@ -85,7 +116,11 @@ def score_readings(spark: SparkSession, tables_dir: str, model_id: str = PRESS_M
     )
 
 
-def score_readings_with_model_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_readings_with_model_job(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+) -> DataFrame:
     """Score, quarantine invalid readings, and upsert the assignments table."""
     out = out_dir or tables.scratch_path(spark, "score_readings")
     scored = score_readings(spark, tables_dir)
@@ -117,7 +152,8 @@ def clustering_accuracy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def misclassified_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     labeled = labeled_readings(spark, tables_dir)
-    return ev.misclassified_points(labeled, ev.majority_labels(labeled)).select("point_id", "cluster_id", "label", "cluster_label")
+    wrong = ev.misclassified_points(labeled, ev.majority_labels(labeled))
+    return wrong.select("point_id", "cluster_id", "label", "cluster_label")
 
 
 def per_label_recall_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,7 +173,12 @@ def cluster_means_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cluster_means(cluster_sums(assigned_readings(spark, tables_dir), DEFAULT_DIM))
 
 
-def kmeans_step_job(spark: SparkSession, tables_dir: str, model_id: str = PRESS_MODEL, step: int = 0) -> DataFrame:
+def kmeans_step_job(
+    spark: SparkSession,
+    tables_dir: str,
+    model_id: str = PRESS_MODEL,
+    step: int = 0,
+) -> DataFrame:
     cents, _ = model(spark, tables_dir, model_id, step)
     means = cluster_means(cluster_sums(assign_nearest(valid_readings(spark, tables_dir), cents), DEFAULT_DIM))
     old = spark.createDataFrame(cents, "cluster_id int, centroid array<double>")
@@ -201,7 +242,12 @@ def hourly_cluster_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return hourly_cluster_counts(assigned_readings(spark, tables_dir))
 
 
-def write_assignments_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, mode: str = "errorifexists") -> DataFrame:
+def write_assignments_job(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    mode: str = "errorifexists",
+) -> DataFrame:
     """Write each valid reading with its nearest saved centroid as
     nested-tuple text lines (several part files) and return the lines."""
     cents, _ = model(spark, tables_dir)

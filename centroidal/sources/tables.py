@@ -86,7 +86,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def first_by_order(df: DataFrame, keys: list[str], order_cols: list, n: int, rank_col: str = "rank") -> DataFrame:
+def first_by_order(
+    df: DataFrame,
+    keys: list[str],
+    order_cols: list,
+    n: int,
+    rank_col: str = "rank",
+) -> DataFrame:
     """Keep the first ``n`` rows of each key group in the given order.
 
     Written as ``row_number() <= n`` so Spark plans a partial group limit

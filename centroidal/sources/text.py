@@ -197,13 +197,22 @@ def centroid_lines(centroids: DataFrame) -> DataFrame:
     return centroids.withColumn("line", format_vector("centroid"))
 
 
-def assignment_lines(assigned: DataFrame, centroid: str = "centroid", features: str = "features") -> DataFrame:
+def assignment_lines(
+    assigned: DataFrame,
+    centroid: str = "centroid",
+    features: str = "features",
+) -> DataFrame:
     """One ``(c1,...,cd,(x1,...,xd,1))`` line per assigned point."""
     line = F.concat(F.lit("("), format_vector(centroid), F.lit(",("), format_vector(features), F.lit(",1))"))
     return assigned.withColumn("line", line)
 
 
-def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
+def write_lines(
+    lines: DataFrame,
+    path: str,
+    mode: str = "errorifexists",
+    partition_by: list[str] | None = None,
+) -> None:
     """Write the ``line`` column as text part files; fails when ``path``
     exists unless ``mode='overwrite'``."""
     writer = lines.select(*(partition_by or []), "line").write.mode(mode)

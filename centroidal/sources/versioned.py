@@ -47,7 +47,13 @@ def write_version(df: DataFrame, table_dir: str, version: int) -> str:
     return target
 
 
-def upsert_by_key(spark: SparkSession, new_rows: DataFrame, table_dir: str, key: str, version: int | None = None) -> str:
+def upsert_by_key(
+    spark: SparkSession,
+    new_rows: DataFrame,
+    table_dir: str,
+    key: str,
+    version: int | None = None,
+) -> str:
     """Write a new version holding the previous version's rows whose ``key``
     is not among ``new_rows``, plus ``new_rows``; return its path."""
     if version is None:

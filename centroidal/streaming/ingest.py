@@ -53,7 +53,9 @@ def merge_truth_batch(spark: SparkSession, accepted: DataFrame, labels_dir: str,
     if previous is None:
         merged = batch
     else:
-        old = spark.read.parquet(previous).select(normalized("features").alias("key"), "line_order", "features", "label", "n_lines")
+        old = spark.read.parquet(previous).select(
+            normalized("features").alias("key"), "line_order", "features", "label", "n_lines"
+        )
         both = old.unionByName(batch)
         merged = both.groupBy("key").agg(
             F.max_by(F.struct("line_order", "features", "label"), "line_order").alias("w"), F.sum("n_lines").alias("n_lines")

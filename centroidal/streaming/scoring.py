@@ -62,7 +62,11 @@ def start_assign_stream(
         try:
             valid = tagged.where(F.col("reason").isNull())
             assign_nearest(valid.select("point_id", "features"), model).select(
-                "point_id", "cluster_id", "distance", F.lit(model_id).alias("model_id"), F.lit(model_step).cast("int").alias("model_step")
+                "point_id",
+                "cluster_id",
+                "distance",
+                F.lit(model_id).alias("model_id"),
+                F.lit(model_step).cast("int").alias("model_step"),
             ).write.mode("overwrite").parquet(batch_path(sink, batch_id))
             tagged.where(F.col("reason").isNotNull()).select("point_id", "reason").write.mode("overwrite").parquet(
                 batch_path(quarantine, batch_id)
@@ -134,7 +138,13 @@ def start_late_window_counts(
 
 
 def start_hourly_counts_stream(
-    readings: DataFrame, model: Model, sink: str, checkpoint: str, trigger: dict | None = None, late_after: str = "1 hour", dim: int = 8
+    readings: DataFrame,
+    model: Model,
+    sink: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    late_after: str = "1 hour",
+    dim: int = 8,
 ) -> StreamingQuery:
     """Hourly per-cluster counts by observation time, kept as streaming state
     with no lateness cut-off: a reading counts in the window of its
