@@ -32,18 +32,21 @@ def valid_points(points: DataFrame, dim: int = DEFAULT_DIM, features: str = "fea
 
 
 def count_points(points: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
-    """One row: all points, the valid ones, and the distinct valid vectors."""
+    """One row: all points, the valid ones, and the distinct valid vectors.
+
+    One scan and one shuffle: rows are counted per normalized vector (invalid
+    rows under a null key, combined map-side like any hot key), then the
+    per-vector counts are summed.
+    """
     valid = invalid_reason("features", dim).isNull()
-    counts = points.agg(
-        F.count(F.lit(1)).alias("n_points"), F.count(F.when(valid, F.lit(1))).alias("n_valid")
+    per_vector = points.groupBy(F.when(valid, normalized("features")).alias("key")).agg(
+        F.count(F.lit(1)).alias("n")
     )
-    distinct = (
-        points.where(valid)
-        .select(normalized("features").alias("key"))
-        .distinct()
-        .agg(F.count(F.lit(1)).alias("n_distinct_valid"))
+    return per_vector.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_points"),
+        F.coalesce(F.sum(F.when(F.col("key").isNotNull(), F.col("n"))), F.lit(0)).cast("long").alias("n_valid"),
+        F.count("key").alias("n_distinct_valid"),
     )
-    return counts.crossJoin(distinct)
 
 
 def vector_length_profile(points: DataFrame) -> DataFrame:
