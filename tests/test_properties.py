@@ -62,3 +62,27 @@ def test_partitioning_does_not_change_the_fit(spark):
         assert ca == cb and np.allclose(va, vb, rtol=1e-12)
     both = lloyd(pts, {"a": a.centroids}, max_iter=1)
     assert both["a"].converged
+
+
+def test_same_partition_as_spark_ml_on_separated_blobs(spark):
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    # Made-up, well-separated blobs: any sound k-means finds the same groups.
+    rnd = np.random.default_rng(11)
+    centers = np.array([[0, 0, 0], [100, 0, 0], [0, 100, 0], [0, 0, 100]], dtype=float)
+    which = rnd.integers(0, 4, 300)
+    x = centers[which] + rnd.normal(0, 1, size=(300, 3))
+    pts = spark.createDataFrame([(i, [float(v) for v in x[i]]) for i in range(300)], "point_id bigint, features array<double>")
+    init = [(j, [float(v) for v in x[int(np.argmax(which == j))]]) for j in range(4)]
+    mine = assign_nearest(pts, fit_kmeans(pts, 4, init=init).centroids)
+    model = KMeans(k=4, seed=1, featuresCol="v").fit(pts.withColumn("v", array_to_vector("features")))
+    theirs = model.transform(pts.withColumn("v", array_to_vector("features")))
+
+    def groups(df, col):
+        out: dict = {}
+        for r in df.select("point_id", col).collect():
+            out.setdefault(r[col], set()).add(r.point_id)
+        return {frozenset(g) for g in out.values()}
+
+    assert groups(mine, "cluster_id") == groups(theirs, "prediction")
