@@ -20,6 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from centroidal.functions.vectors import invalid_reason
 from centroidal.operators.centroids import DEFAULT_TOL, sample_centroids_per_group
 from centroidal.plans.kmeans import check_parameters
 from centroidal.sources.tables import scratch_path
@@ -56,6 +57,7 @@ def fit_per_group(
         df.write.parquet(path)
         return spark.read.parquet(path)
 
+    points = points.where(invalid_reason("features", dim).isNull())
     coords = points.select(*keys, *[F.expr(f"get(features, {i})").alias(f"x{i}") for i in range(dim)]).persist(
         StorageLevel.MEMORY_AND_DISK
     )

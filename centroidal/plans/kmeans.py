@@ -32,7 +32,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centroidal.functions.vectors import MAX_DOUBLE, Metric
+from centroidal.functions.vectors import MAX_DOUBLE, Metric, invalid_reason
 from centroidal.operators.assign import UNROLLED_TERMS, nearest, nearest_sql
 from centroidal.operators.centroids import DEFAULT_TOL, sample_centroids
 from centroidal.sources.tables import collect_centroids, spread
@@ -69,12 +69,17 @@ def check_parameters(k: int | None = None, max_iter: int = 20) -> None:
 
 
 def coordinate_frame(points: DataFrame, dim: int, weight: str | None = None) -> DataFrame:
-    """The points reduced to columns ``x0 .. x{dim-1}`` (and ``w``), spread
-    over at least the default parallelism so every core takes part."""
+    """The valid points reduced to columns ``x0 .. x{dim-1}`` (and ``w``),
+    spread over at least the default parallelism so every core takes part.
+
+    Vectors that fail the check (null, not ``dim`` long, holding a null or a
+    non-finite value) are dropped in the same scan: a null distance would
+    otherwise win every nearest-centroid comparison.
+    """
     cols = [F.expr(f"get(features, {i})").alias(f"x{i}") for i in range(dim)]
     if weight is not None:
         cols.append(F.col(weight).cast("double").alias("w"))
-    return spread(points.select(*cols))
+    return spread(points.where(invalid_reason("features", dim).isNull()).select(*cols))
 
 
 def _step_aggregate(
@@ -214,5 +219,5 @@ def sse_per_run(points: DataFrame, models: Mapping[Hashable, Model], dim: int) -
         F.expr(f"sum(({nearest_sql(xs, models[key], 'squared_euclidean', unrolled)}).distance)").alias(f"r{i}")
         for i, key in enumerate(keys)
     ]
-    row = points.agg(*aggs).collect()[0]
+    row = points.where(invalid_reason("features", dim).isNull()).agg(*aggs).collect()[0]
     return {key: float(row[f"r{i}"]) if row[f"r{i}"] is not None else 0.0 for i, key in enumerate(keys)}

@@ -205,3 +205,14 @@ def test_loop_convergence_agrees_with_table_form(spark, blobs, scratch):
     table = {r.step: r.converged for r in has_converged(centroid_shift(spark.read.parquet(snaps))).collect()}
     assert table == {1: False, 2: False, 3: True}
     assert state.converged == table[state.iterations]
+
+
+def test_fit_drops_invalid_vectors(spark, blobs):
+    dirty = blobs.select("point_id", "features").unionByName(
+        spark.createDataFrame(
+            [(100, [None, 1.0]), (101, [float("nan"), 1.0]), (102, [1.0]), (103, None)],
+            "point_id bigint, features array<double>",
+        )
+    )
+    init = [(0, [0.0, 4.0]), (1, [0.0, 6.0])]
+    assert fit_kmeans(dirty, 2, init=init).centroids == fit_kmeans(blobs, 2, init=init).centroids
