@@ -97,11 +97,16 @@ def ingest_point_lines(lines: DataFrame, dim: int = 8) -> tuple[DataFrame, DataF
     features, landed_at)`` and rejects ``(line_id, file_path, line_no,
     reason)``. Identical lines, also from retried files, stay separate rows.
     """
-    c = classify_point_lines(lines, dim)
-    points = c.where(F.col("reason").isNull()).select(
+    return ingest_point_lines_from(classify_point_lines(lines, dim))
+
+
+def ingest_point_lines_from(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`ingest_point_lines` over lines already classified by
+    :func:`classify_point_lines` (for instance a persisted frame)."""
+    points = classified.where(F.col("reason").isNull()).select(
         F.col("line_id").alias("point_id"), "file_path", "line_no", "features", "landed_at"
     )
-    rejected = c.where(F.col("reason").isNotNull()).select("line_id", "file_path", "line_no", "reason")
+    rejected = classified.where(F.col("reason").isNotNull()).select("line_id", "file_path", "line_no", "reason")
     return points, rejected
 
 
