@@ -49,7 +49,7 @@ def near_duplicates(documents: DataFrame, n: int = 3, percent: int = 90, key: st
     candidates = saved(
         classes.join(groups, classes.high == groups.node).select(F.col("first").alias("id"), "n", F.col("component").alias("group")), "candidates"
     )
-    links = saved(_compare(texts.join(_placed(candidates), "id"), n, percent), "set-links")
+    links = saved(_compare(texts.join(_placed(candidates).hint("merge"), "id"), n, percent), "set-links")
 
     linked = components(links).select(F.col("node").alias("first"), "component")
     resolved = classes.join(linked, "first", "left").select("n", "high", "low", F.coalesce("component", "first").alias("component_id"))
