@@ -16,7 +16,6 @@ Texts that are null or have no words have an empty set and link with nothing."""
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from centroidal.llm.graph import components, saved
+from centroidal.llm.membership import maybe_in, without
 from centroidal.llm.prefix_tree import PrefixTree
 from centroidal.llm.words import mix, pieces, shingle_sets, split_words
 from centroidal.sources.tables import table
@@ -49,6 +49,7 @@ def near_duplicates(documents: DataFrame, n: int = 3, percent: int = 90, key: st
     candidates = saved(
         classes.join(groups, classes.high == groups.node).select(F.col("first").alias("id"), "n", F.col("component").alias("group")), "candidates"
     )
+    texts = maybe_in(texts, "id", candidates, "id")
     links = saved(_compare(texts.join(_placed(candidates).hint("merge"), "id"), n, percent), "set-links")
 
     linked = components(links).select(F.col("node").alias("first"), "component")
@@ -58,6 +59,12 @@ def near_duplicates(documents: DataFrame, n: int = 3, percent: int = 90, key: st
     )
 
 
+def one_per_group(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without those that link to one with a smaller id; all columns kept."""
+    groups = saved(near_duplicates(documents, n, percent).where("component_id <> doc_id").select("doc_id"), "copies")
+    return without(documents, "doc_id", groups)
+
+
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group all documents that share 90 % of their three-word shingles."""
     return near_duplicates(table(spark, tables_dir, "documents"))
@@ -80,10 +87,10 @@ def _row_sums(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return sums[rows[1:]] - sums[rows[:-1]]
 
 
-@cache
-def _size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lower ends of size classes, wide enough that linked sets are in the same or
-    in neighbouring classes, and the parts needed over each two neighbours."""
+def _size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lower ends of size classes, wide enough that linked sets are in the same or in
+    neighbouring classes. For each two neighbours: the parts that sets are cut into,
+    and how many of them may be empty (one more part than that is always equal)."""
     ends = [1]
     while ends[-1] <= largest or len(ends) < 4:
         size = ends[-1] + 1
@@ -91,8 +98,15 @@ def _size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
             size += 1
         ends.append(size)
     ends += [ends[-1] * 2, ends[-1] * 4]
-    parts = [2 * (top - 1) * (100 - percent) // (100 + percent) + 1 for top in ends[2:]]
-    return np.array(ends), np.array(parts)
+    parts, spare = [], []
+    for low, top in zip(ends, ends[2:]):
+        differ = 2 * (top - 1) * (100 - percent) // (100 + percent)
+        more = 0 if differ == 0 else 1
+        while differ and more < 2 * (differ + 1 + more) * np.exp(-low / (differ + 1 + more)) + 1 and more < differ + 2:
+            more += 1
+        parts.append(differ + 1 + more if differ else 0)
+        spare.append(more)
+    return np.array(ends), np.array(parts), np.array(spare)
 
 
 def _parts(n: int, percent: int):
@@ -108,21 +122,22 @@ def _parts(n: int, percent: int):
             if len(seen) > REMEMBERED:
                 seen.clear()
             sizes = np.diff(rows)
-            ends, needed = _size_bands(percent, 1 << int(max(sizes.max(initial=1), 1)).bit_length())
+            ends, needed, spare = _size_bands(percent, 1 << int(max(sizes.max(initial=1), 1)).bit_length())
             kind = np.searchsorted(ends, sizes, side="right") - 1
             for band in (kind - 1, kind):
+                # No parts where linked sets must be equal: their fingerprints find those.
                 count = np.where(fresh & (band >= 0) & (sizes > 0), needed[np.maximum(band, 0)], 0)
-                count[count == 1] = 0  # no difference is possible: equal sets, found by their fingerprint
                 sums = _part_sums(tokens, rows, count, np.uint64(21))
-                starts = np.cumsum(count) - count
                 owner = np.repeat(np.arange(len(count)), count)
-                place = np.arange(len(owner)) - starts[owner]
+                place = np.arange(len(owner)) - (np.cumsum(count) - count)[owner]
                 label = mix(np.uint64(1 << 40) * band[owner].astype(np.uint64) + place.astype(np.uint64))
-                empty = np.flatnonzero(sums == 0)
-                full = np.flatnonzero(sums)
-                # Sets that leave the same part empty are told apart by parts of another cut.
-                again = _part_sums(tokens, rows, np.where(np.isin(np.arange(len(count)), owner[empty]), count, 0), np.uint64(22))
-                offset = np.cumsum(np.where(np.isin(np.arange(len(count)), owner[empty]), count, 0))
+                full, empty = np.flatnonzero(sums), np.flatnonzero(sums == 0)
+                # Two sets with more empty parts than are spare may agree on empty ones
+                # alone. Those are told apart by the parts of another cut.
+                many = np.bincount(owner[empty], minlength=len(count)) > spare[np.maximum(band, 0)]
+                empty = empty[many[owner[empty]]]
+                second = np.where(many, count, 0)
+                again, offset = _part_sums(tokens, rows, second, np.uint64(22)), np.cumsum(second)
                 more = [mix(again[offset[o] - count[o] : offset[o]] + mix(label[e] + np.arange(1, count[o] + 1, dtype=np.uint64))) for e, o in zip(empty, owner[empty])]
                 keys = np.concatenate([mix(sums[full] + label[full]), *more])
                 who = np.concatenate([owner[full], *(np.full(count[o], o) for o in owner[empty])]).astype(np.int64)
@@ -158,7 +173,6 @@ def _placed(candidates: DataFrame) -> DataFrame:
         .select(
             "id",
             "group",
-            "own",
             F.least("own", "other").alias("i"),
             F.greatest("own", "other").alias("j"),
             F.when(F.col("blocks") == 1, F.pmod("group", F.lit(shards))).otherwise(F.col("group")).alias("task"),
@@ -173,31 +187,46 @@ def _compare(texts: DataFrame, n: int, percent: int) -> DataFrame:
         for batch in pieces(batches):
             tokens, rows = shingle_sets(split_words(batch["text"], lower=True), n)
             packed = pa.array([tokens[a:b].tobytes() for a, b in zip(rows, rows[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("id", "group", "task", "own", "i", "j")), packed], ["id", "group", "task", "own", "i", "j", "tokens"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("id", "group", "task", "i", "j")), packed], ["id", "group", "task", "i", "j", "tokens"])
 
     def links(groups: pa.Table) -> pa.Table:
         groups = groups.sort_by([("group", "ascending"), ("id", "ascending")])
-        names, ids, own = (groups[c].to_numpy() for c in ("group", "id", "own"))
+        names, ids = (groups[c].to_numpy() for c in ("group", "id"))
         packed, found = groups["tokens"].to_pylist(), []
         cuts = np.flatnonzero(np.diff(names, prepend=names[:1] - 1, append=names[-1:] + 1))
         for lo, hi in zip(cuts, cuts[1:]):
-            found += _connect(ids[lo:hi], own[lo:hi], [np.frombuffer(p, np.uint64) for p in packed[lo:hi]], percent)
+            found += _connect(ids[lo:hi], [np.frombuffer(p, np.uint64) for p in packed[lo:hi]], percent)
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    schema = "id long, group long, task long, own int, i int, j int, tokens binary"
-    return texts.select("id", "text", "group", "task", "own", "i", "j").mapInArrow(sets, schema).groupBy("task", "i", "j").applyInArrow(links, "a long, b long")
+    schema = "id long, group long, task long, i int, j int, tokens binary"
+    return texts.select("id", "text", "group", "task", "i", "j").mapInArrow(sets, schema).groupBy("task", "i", "j").applyInArrow(links, "a long, b long")
+
+
+def _connect(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Search each set in the prefix tree of all and join what it finds.
 
+    Tokens are ordered from rare to common within the group. Linked sets then share
+    one of their first tokens, so passages that many texts share bring up no others."""
+    _, token, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    place = np.empty(len(times), dtype=np.uint64)
+    place[np.argsort(times, kind="stable")] = np.arange(len(times), dtype=np.uint64)
+    sets = [np.sort(part) for part in np.split(place[token], np.cumsum([len(s) for s in sets])[:-1])]
+    first = [s[: len(s) - -(-len(s) * percent // 100) + 1] for s in sets]
+    holder, leading = np.repeat(np.arange(len(sets)), [len(f) for f in first]), np.concatenate(first)
+    order = np.argsort(leading, kind="stable")
+    holder, leading = holder[order], leading[order]
 
-def _connect(ids: np.ndarray, own: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Search each set in the prefix tree of all and join what it finds."""
     tree, label = PrefixTree(sets), np.arange(len(sets))
     for i, tokens in enumerate(sets):
-        same = label == label[i]
-        if same.all():
-            break
-        for other in tree.search(tokens, percent, same):
-            label[label == label[other]] = label[i]
-    first = {}
+        lo, hi = np.searchsorted(leading, first[i], "left"), np.searchsorted(leading, first[i], "right")
+        skip = np.ones(len(sets), dtype=bool)
+        for a, b in zip(lo[hi - lo > 1], hi[hi - lo > 1]):
+            skip[holder[a:b]] = False
+        skip |= label == label[i]
+        if not skip.all():
+            for other in tree.search(tokens, percent, skip):
+                label[label == label[other]] = label[i]
+    root: dict[int, int] = {}
     for i, name in enumerate(label.tolist()):
-        first.setdefault(name, i)
-    return [(int(ids[i]), int(ids[first[name]])) for i, name in enumerate(label.tolist()) if first[name] != i]
+        root.setdefault(name, i)
+    return [(int(ids[i]), int(ids[root[name]])) for i, name in enumerate(label.tolist()) if root[name] != i]

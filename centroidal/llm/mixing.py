@@ -103,6 +103,15 @@ def mixture(documents: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]
     return sized, pieces
 
 
+def mixed_texts(documents: DataFrame) -> DataFrame:
+    """The mix itself: `(slot, doc_id, source, start, words, text)`, to be read by slot.
+    A stretch that is not a whole document has its words joined by single spaces."""
+    sizes, pieces = mixture(documents)
+    texts = documents.select("doc_id", "source", "text").join(pieces, "doc_id").join(sizes.select("doc_id", "size"), "doc_id")
+    part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.col("start").cast("int") + 1, F.col("words").cast("int")), " ")
+    return texts.select("slot", "doc_id", "source", "start", "words", F.when(F.col("words") == F.col("size"), F.col("text")).otherwise(part).alias("text"))
+
+
 def mixture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document the mix takes."""
     return words_taken(table(spark, tables_dir, "documents"))

@@ -149,7 +149,7 @@ def redacted(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
     """The documents with every secret in `text` replaced by `mark`. Overlapping
     spans become one mark. All columns and rows are kept; texts without a secret,
     null ones too, stay as they are."""
-    found = secrets(documents).where(F.size("spans") > 0)
+    found = saved(secrets(documents).where(F.size("spans") > 0).select("doc_id", F.col("spans").alias("secret_spans")), "secret-spans")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def cut(done: Column, span: Column) -> Column:
@@ -157,5 +157,5 @@ def redacted(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["text"], gap, F.when(span["start"] >= done["at"], mark).otherwise("")).alias("text"))
 
     clean = F.aggregate(F.col("secret_spans"), start, cut, lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
-    joined = documents.join(found.select("doc_id", F.col("spans").alias("secret_spans")), "doc_id", "left")
+    joined = documents.join(found, "doc_id", "left")
     return joined.withColumn("text", F.when(F.col("secret_spans").isNotNull(), clean).otherwise(F.col("text"))).select(*documents.columns)

@@ -36,7 +36,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
-_TILE = 1 << 16
+_TILE = 1 << 14
 
 
 def _powers(base: int) -> np.ndarray:
