@@ -29,7 +29,7 @@ from centroidal.llm.words import mix, pieces, shingle_sets, split_words
 from centroidal.sources.tables import table
 
 #: Tokens in a block of sets that one task compares with itself or another block.
-BLOCK_TOKENS = 1_500_000
+BLOCK_TOKENS = 750_000
 #: Set classes that a task remembers, to send the parts of repeated texts once.
 REMEMBERED = 200_000
 
@@ -59,7 +59,7 @@ def near_duplicates(documents: DataFrame, n: int = 3, percent: int = 90, key: st
     )
 
 
-def one_per_group(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+def one_per_group(documents: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
     """The documents without those that link to one with a smaller id; all columns kept."""
     groups = saved(near_duplicates(documents, n, percent).where("component_id <> doc_id").select("doc_id"), "copies")
     return without(documents, "doc_id", groups)

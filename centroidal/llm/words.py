@@ -74,7 +74,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def pieces(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = 6 << 20) -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches where their texts pass `size` bytes, so that a task's
     working memory does not depend on how many rows arrive at once."""
     for batch in batches:
