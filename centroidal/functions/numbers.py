@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 # A finite decimal: optional sign, digits with an optional point (or a point and
 # digits), optional exponent, optional trailing d, D, f or F.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?\z"
 # Non-finite spellings a JVM parses; case matters.
-SPECIAL_PATTERN = r"^[+-]?(NaN|Infinity)$"
+SPECIAL_PATTERN = r"^[+-]?(NaN|Infinity)\z"
 # Characters trimmed from both ends of a field: everything up to U+0020.
 TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
 

@@ -156,15 +156,3 @@ def sql_array_distance(metric: str, x: str, c: str) -> str:
     if metric == "manhattan":
         return f"aggregate(zip_with({x}, {c}, (a, b) -> abs(a - b)), 0D, (s, v) -> s + v)"
     raise ValueError(f"unknown metric {metric!r}")
-
-
-def _any(conds: Sequence[Column]) -> Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
-
-
-def vector_from(columns: Sequence[Column | str]) -> Column:
-    """Build an ``array<double>`` from scalar columns."""
-    return F.array(*[_col(c).cast("double") for c in columns])

@@ -185,10 +185,12 @@ def resume_fit_from_snapshot_job(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Copy the saved snapshots to a snapshot table, resume the stopped fit
-    there, and return its final clusters."""
+    there, and return its final clusters. A further call with the same
+    ``out_dir`` resumes from the newest snapshot in it."""
     out = out_dir or tables.scratch_path(spark, "resume_fit")
     snap_path = f"{out}/snapshots"
-    tables.models(spark, tables_dir).where(F.col("model_id") == model_id).write.mode("overwrite").parquet(snap_path)
+    # A folder that holds snapshots already is a fit to go on with.
+    tables.models(spark, tables_dir).where(F.col("model_id") == model_id).write.mode("ignore").parquet(snap_path)
     points = valid_readings(spark, tables_dir).select("point_id", "features")
     state = resume_fit(spark, points, spark.read.parquet(snap_path), model_id, max_iter, snapshot_path=snap_path)
     if not state.counts:

@@ -4,14 +4,12 @@
 The models live in a DataFrame, one row per group with its k centroids in an
 array, so nothing grows on the driver with the number of groups. Each step
 joins the points of still-running groups to their group's centroids, assigns,
-and aggregates per ``(group, cluster)`` with map-side combining, so a group
-holding a third of all points costs partial sums, not one task. After each
+and aggregates per ``(group, cluster)`` with map-side combining. The points are
+dealt once by group and salt, so a group that holds a third of them is spread
+over up to ``SALTS`` tasks; each step moves only the models. After each
 step the state is written as a Parquet table under the shared checkpoint
 folder and read back, which cuts lineage, survives lost executors, and costs
-one job per step (``Dataset.checkpoint`` would compute the step twice). The
-model side of the join is broadcast only when its measured size is under a
-bound; beyond it the join shuffles and adaptive execution splits skewed
-partitions.
+one job per step (``Dataset.checkpoint`` would compute the step twice).
 """
 
 from __future__ import annotations
@@ -25,8 +23,8 @@ from centroidal.operators.centroids import DEFAULT_TOL, sample_centroids_per_gro
 from centroidal.plans.kmeans import check_parameters
 from centroidal.sources.tables import scratch_path
 
-# Broadcast the per-group models only below this many coordinates in total.
-BROADCAST_COORDINATES = 4_000_000
+# Parts that the points of every group are dealt to.
+SALTS = 16
 
 
 def _point_array(dim: int) -> str:
@@ -58,9 +56,9 @@ def fit_per_group(
         return spark.read.parquet(path)
 
     points = points.where(invalid_reason("features", dim).isNull())
-    coords = points.select(*keys, *[F.expr(f"get(features, {i})").alias(f"x{i}") for i in range(dim)]).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    salt = F.pmod(F.xxhash64("point_id"), F.lit(SALTS)).cast("int")
+    coords = points.select(*keys, *[F.expr(f"get(features, {i})").alias(f"x{i}") for i in range(dim)], salt.alias("salt"))
+    coords = coords.repartition(*keys, "salt").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         drawn = sample_centroids_per_group(points, keys, k, seed)
         state = drawn.groupBy(*keys).agg(
@@ -74,10 +72,8 @@ def fit_per_group(
             n_active = active.count()
             if n_active == 0:
                 break
-            models = active.select(*keys, "cs")
-            if n_active * k * dim <= BROADCAST_COORDINATES:
-                models = F.broadcast(models)
-            joined = coords.join(models, keys)
+            models = active.select(*keys, "cs", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+            joined = coords.join(models, [*keys, "salt"])
             best = F.expr(f"array_min(transform(cs, c -> named_struct('d', {dist}, 'cluster_id', c.cluster_id))).cluster_id")
             tagged = joined.select(*keys, best.alias("cluster_id"), *[f"x{i}" for i in range(dim)])
             sums = tagged.groupBy(*keys, "cluster_id").agg(

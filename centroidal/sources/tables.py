@@ -48,15 +48,9 @@ def model_centroids(models_df: DataFrame, model_id: str, step: int | None = None
     return m.select("cluster_id", "centroid", "step")
 
 
-def collect_centroids(centroids: DataFrame, limit: int = 100_000) -> list[tuple[int, list[float]]]:
-    """Bring a model's centroids to the driver, ordered by ``cluster_id``.
-
-    A model is small by nature (k rows), but the size is checked so that a
-    wrong input fails clearly instead of flooding the driver.
-    """
-    rows = centroids.select("cluster_id", "centroid").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"a model with more than {limit} centroids does not fit the driver-side loop")
+def collect_centroids(centroids: DataFrame) -> list[tuple[int, list[float]]]:
+    """Bring a model's k centroids to the driver, ordered by ``cluster_id``."""
+    rows = centroids.select("cluster_id", "centroid").collect()
     return sorted((int(r.cluster_id), [float(x) for x in r.centroid]) for r in rows)
 
 

@@ -58,9 +58,8 @@ def read_points(lines: DataFrame, id_col: str = "line_id") -> DataFrame:
     non-numeric field fails the read. NaN and Infinity parse as such; length
     and finiteness are checked later by the vector check."""
     parsed = parse_fields(split_fields("value"))
-    return lines.select(
-        F.col(id_col).alias("point_id"), strict_vector(parsed, F.col(id_col), "point line").alias("features")
-    )
+    vectors = lines.select(F.col(id_col).alias("point_id"), strict_vector(parsed, F.col(id_col), "point line").alias("features"))
+    return vectors.where(F.col("features").isNotNull())  # a filter can't be pruned, so every read checks its lines
 
 
 def read_labeled_points(lines: DataFrame, id_col: str = "line_id") -> DataFrame:
@@ -75,7 +74,7 @@ def read_labeled_points(lines: DataFrame, id_col: str = "line_id") -> DataFrame:
     features = F.when(
         ~has_comma, F.raise_error(F.concat(F.lit("truth line without a comma "), bad_id.cast("string"))).cast("array<double>")
     ).otherwise(strict_vector(parsed, bad_id, "truth line"))
-    return lines.select(F.col(id_col).alias("line_order"), features.alias("features"), label.alias("label"))
+    return lines.select(F.col(id_col).alias("line_order"), features.alias("features"), label.alias("label")).where(F.col("features").isNotNull())
 
 
 def classify_point_lines(lines: DataFrame, dim: int = 8) -> DataFrame:

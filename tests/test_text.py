@@ -97,6 +97,15 @@ def test_strict_read_fails_on_bad_line(spark):
             tx.read_points(_lines_df(spark, ["1,2", bad])).collect()
 
 
+def test_strict_reads_fail_without_the_vector(spark):
+    lines = spark.createDataFrame([(1, "1,2,a"), (2, "x")], "line_id long, value string")
+    for read, column in ((tx.read_points, "point_id"), (tx.read_labeled_points, "line_order")):
+        with pytest.raises(Exception, match="line"):
+            read(lines).count()
+        with pytest.raises(Exception, match="line"):
+            read(lines).select(column).collect()
+
+
 def test_truth_lines_split_at_last_comma(spark):
     df = _lines_df(spark, ["1,2,a", "1,2, b ", "1,2,", "5", "idle", "1;2;x", ""])
     got = {r.line_id: (r.reason, r.label) for r in tx.classify_truth_lines(df).collect()}
