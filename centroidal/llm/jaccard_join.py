@@ -5,8 +5,9 @@ loses no link and never lists the pairs of a group:
 
 1. Texts with equal sets form one class, held by its smallest id.
 2. Every set is cut into one more part than two linked sets of its size can
-   differ in, so linked sets agree on at least one whole part. Sets that agree on
-   a part are chained into candidate groups, one row per set and part.
+   differ in, so linked sets agree on at least one whole part. Sets that agree with
+   others on fewer parts than a linked set must are left out. The rest are chained,
+   part by part, into candidate groups, one row per set and part.
 3. Each group's sets go into prefix trees over the global token order. Searches
    prune subtrees by the overlap that can still be reached, and skip sets that are
    connected already. A large group is cut into blocks, joined two at a time.
@@ -43,7 +44,7 @@ def near_duplicates(documents: DataFrame, n: int = 3, percent: int = 90, key: st
     prints = saved(texts.mapInArrow(_prints(n), "id long, n long, high long, low long"), "set-prints")
     classes = prints.where("n > 0").groupBy("n", "high", "low").agg(F.min("id").alias("first"))
 
-    parts = texts.mapInArrow(_parts(n, percent), "part long, high long")
+    parts = _agreeing(texts.mapInArrow(_parts(n, percent), "part long, high long, band int, need int"))
     chained = parts.withColumn("before", F.lag("high").over(Window.partitionBy("part").orderBy("high")))
     groups = saved(components(chained.where("before <> high").select(F.col("high").alias("a"), F.col("before").alias("b"))), "groups")
     candidates = saved(
@@ -59,7 +60,7 @@ def near_duplicates(documents: DataFrame, n: int = 3, percent: int = 90, key: st
     )
 
 
-def one_per_group(documents: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
+def one_per_group(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """The documents without those that link to one with a smaller id; all columns kept."""
     groups = saved(near_duplicates(documents, n, percent).where("component_id <> doc_id").select("doc_id"), "copies")
     return without(documents, "doc_id", groups)
@@ -109,9 +110,21 @@ def _size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.
     return np.array(ends), np.array(parts), np.array(spare)
 
 
+def _agreeing(parts: DataFrame) -> DataFrame:
+    """The parts of the sets that agree with other sets on as many parts as a linked
+    set must. A passage that many texts share makes them agree on few parts only."""
+    of_part = Window.partitionBy("part")
+    marked = parts.withColumn("before", F.lag("high").over(of_part.orderBy("high"))).withColumn("most", F.max("high").over(of_part))
+    new = F.when(F.col("before").isNull(), F.col("most") != F.col("high")).otherwise(F.col("before") != F.col("high"))
+    shared = saved(marked.where(new).select("part", "high", "band", "need"), "shared-parts")
+    enough = saved(shared.groupBy("high", "band").agg(F.count("*").alias("agree"), F.max("need").alias("need")).where("agree >= need").select("high", "band"), "agreeing")
+    return maybe_in(shared, "high", enough, "high").join(enough.hint("merge"), ["high", "band"], "left_semi")
+
+
 def _parts(n: int, percent: int):
     """Fingerprints of the parts of every set, two rounds of parts each, since a set
-    is compared with those of the size class below and above."""
+    is compared with those of the size class below and above. `need` is the number of
+    parts that aren't empty and that a linked set has in common with it."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -139,9 +152,11 @@ def _parts(n: int, percent: int):
                 second = np.where(many, count, 0)
                 again, offset = _part_sums(tokens, rows, second, np.uint64(22)), np.cumsum(second)
                 more = [mix(again[offset[o] - count[o] : offset[o]] + mix(label[e] + np.arange(1, count[o] + 1, dtype=np.uint64))) for e, o in zip(empty, owner[empty])]
+                differ = np.minimum(needed[np.maximum(band, 0)] - 1 - spare[np.maximum(band, 0)], sizes * (100 - percent) // percent)
+                need = np.maximum(count - differ - np.bincount(owner[sums == 0], minlength=len(count)), 1).astype(np.int32)
                 keys = np.concatenate([mix(sums[full] + label[full]), *more])
                 who = np.concatenate([owner[full], *(np.full(count[o], o) for o in owner[empty])]).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(prints[who].view(np.int64))], ["part", "high"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(prints[who].view(np.int64)), pa.array(band[who].astype(np.int32)), pa.array(need[who])], ["part", "high", "band", "need"])
 
     return run
 
