@@ -18,6 +18,7 @@ segments are joined by sort-merge, which Spark splits when one key is large."""
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +35,12 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _segments(words: Words) -> tuple[np.ndarray, ...]:
-    """Row, first word, number of windows, seed and content hash of every segment."""
+    """Row, first word, number of windows, seed and content hash of every segment, and
+    whether its seed stands in it more than once, as in a text that repeats one word."""
     h, owner = words.hashes, words.owner()
     count = len(h) - WINDOW + 1
     if count <= 0:
-        return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64, bool))
     runs = np.zeros(len(h) - RUN + 1, dtype=np.uint64)
     for i in range(RUN):
         runs = runs * _ODD + h[i : len(h) - RUN + 1 + i]
@@ -49,12 +51,14 @@ def _segments(words: Words) -> tuple[np.ndarray, ...]:
         best = np.where(lower, runs[i : i + count], best)
         place = np.where(lower, np.arange(i, i + count), place)
     valid = owner[:count] == owner[WINDOW - 1 :]
-    new = valid.copy()
-    new[1:] &= ~valid[:-1] | (place[1:] != place[:-1]) | (owner[1:count] != owner[: count - 1])
+    new, moved = valid.copy(), np.zeros(count, dtype=np.int64)
+    new[1:] &= ~valid[:-1] | (best[1:] != best[:-1]) | (owner[1:count] != owner[: count - 1])
+    moved[1:] = valid[1:] & ~new[1:] & (place[1:] != place[:-1])
     first = np.flatnonzero(new)
     last = np.append(first[1:], count)
     sizes = np.add.reduceat(valid, first) if len(first) else last
     sizes = np.minimum(sizes, last - first)
+    loops = np.add.reduceat(moved, first) > 0 if len(first) else np.zeros(0, dtype=bool)
     powers = np.full(len(h) + 1, _ODD, dtype=np.uint64)
     powers[0] = 1
     powers = np.multiply.accumulate(powers)
@@ -64,51 +68,61 @@ def _segments(words: Words) -> tuple[np.ndarray, ...]:
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(h * powers[:-1])])
     content = mix((sums[first + sizes + WINDOW - 1] - sums[first]) * inverse[first] + sizes.astype(np.uint64))
     row = owner[first]
-    return row, first - words.rows[row], sizes, best[first], content ^ mix(best[first])
+    return row, first - words.rows[row], sizes, best[first], content ^ mix(best[first]), loops
 
 
 def _all_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches):
-        row, start, n, seed, content = _segments(split_words(batch["text"]))
-        columns = [batch["doc_id"].take(pa.array(row)), start.astype(np.int32), n.astype(np.int32), seed.view(np.int64), content.view(np.int64)]
-        yield pa.RecordBatch.from_arrays([columns[0], *map(pa.array, columns[1:])], ["doc_id", "start", "n", "seed", "content"])
+        row, start, n, seed, content, loops = _segments(split_words(batch["text"]))
+        columns = [batch["doc_id"].take(pa.array(row)), start.astype(np.int32), n.astype(np.int32), seed.view(np.int64), content.view(np.int64), loops]
+        yield pa.RecordBatch.from_arrays([columns[0], *map(pa.array, columns[1:])], ["doc_id", "start", "n", "seed", "content", "loops"])
 
 
 def _asked_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and place of every window of the segments that `asked` lists for a text."""
+    """Hash and place of every window of the segments that `asked` lists for a text.
+    Windows that stand further up in the same text come as runs without a hash."""
     for batch in pieces(batches):
         words = split_words(batch["text"])
         hashes, at = ngram_hashes(words, WINDOW)
-        ids, starts, found = [], [], []
         for row, asked in enumerate(batch["asked"].to_pylist()):
-            places = np.concatenate([np.arange(a["start"], a["start"] + a["n"]) for a in asked])
-            found.append(hashes[np.searchsorted(at, places + words.rows[row])])
-            ids.append(np.full(len(places), row))
-            starts.append(places.astype(np.int32))
-        rows = np.concatenate(ids) if ids else np.zeros(0, dtype=np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"].take(pa.array(rows)), pa.array(np.concatenate(starts or [np.zeros(0, np.int32)])), pa.array(np.concatenate(found or [np.zeros(0, np.uint64)]).view(np.int64))],
-            ["doc_id", "start", "window"],
-        )
+            places = np.sort(np.concatenate([np.arange(a["start"], a["start"] + a["n"]) for a in asked]))
+            found, first = np.unique(hashes[np.searchsorted(at, places + words.rows[row])], return_index=True)
+            again = np.delete(places, first)
+            runs = np.flatnonzero(np.diff(again, prepend=-2) != 1)
+            starts = np.concatenate([places[first], again[runs]]).astype(np.int32)
+            lengths = np.concatenate([np.ones(len(first), np.int64), np.diff(np.append(runs, len(again)))]).astype(np.int32)
+            window = pa.array(np.concatenate([found.view(np.int64), np.zeros(len(runs), np.int64)]), mask=np.arange(len(starts)) >= len(first))
+            ids = batch["doc_id"].take(pa.array(np.full(len(starts), row)))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(starts), pa.array(lengths), window], ["doc_id", "start", "n", "window"])
 
 
 def repeated_windows(documents: DataFrame) -> DataFrame:
     """`(doc_id, start, n)`: runs of `n` windows, from word `start` on, that all stand
     earlier in the corpus. Ids are unique integers; null texts have no words."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    segments = texts.mapInArrow(_all_segments, "doc_id long, start int, n int, seed long, content long")
-    seeds = segments.groupBy("seed").agg(F.count("*").alias("times"), (F.min("content") != F.max("content")).alias("mixed"))
-    again = saved(segments.join(seeds.where("times > 1").drop("times").hint("merge"), "seed").drop("seed"), "segments")
-    first = again.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    placed = saved(again.join(first.hint("merge"), "content").withColumn("copy", F.struct("doc_id", "start") != F.col("first")).drop("first", "content"), "placed")
+    segments = texts.mapInArrow(_all_segments, "doc_id long, start int, n int, seed long, content long, loops boolean")
+    # What occurs again is saved before each join: Spark splits a large key only where
+    # neither side comes straight from an aggregate by that key.
+    seeds = segments.groupBy("seed").agg(F.count("*").alias("times"), (F.max("loops") | (F.min("content") != F.max("content"))).alias("mixed"))
+    seeds = saved(seeds.where("times > 1 or mixed").drop("times"), "seeds")
+    again = saved(maybe_in(segments, "seed", seeds, "seed").join(seeds.hint("merge"), "seed").drop("seed", "loops"), "segments")
+    placed = saved(_after_first(again, "content"), "placed")
 
     asked = placed.where("mixed and not copy").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("asked"))
     asked = saved(asked, "asked")
     near = maybe_in(texts, "doc_id", asked, "doc_id").join(asked.hint("merge"), "doc_id")
-    windows = saved(near.mapInArrow(_asked_windows, "doc_id long, start int, window long"), "windows")
-    earliest = windows.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("times")).where("times > 1")
-    single = windows.join(earliest.hint("merge"), "window").where(F.struct("doc_id", "start") != F.col("first"))
-    return placed.where("copy").select("doc_id", "start", "n").union(single.select("doc_id", "start", F.lit(1)))
+    windows = saved(near.mapInArrow(_asked_windows, "doc_id long, start int, n int, window long"), "windows")
+    single = _after_first(windows.where("window is not null"), "window").where("copy")
+    found = [placed.where("copy"), windows.where("window is null"), single]
+    return reduce(DataFrame.union, [f.select("doc_id", "start", "n") for f in found])
+
+
+def _after_first(rows: DataFrame, key: str) -> DataFrame:
+    """`rows` with a column `copy`: whether the same `key` stands earlier."""
+    place = F.struct("doc_id", "start")
+    first = rows.groupBy(key).agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
+    joined = rows.join(saved(first, "first").hint("merge"), key, "left")
+    return joined.withColumn("copy", F.coalesce(place != F.col("first"), F.lit(False))).drop("first", key)
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
