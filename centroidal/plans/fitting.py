@@ -131,15 +131,19 @@ def fit_per_source_job(
 SNAPSHOT_SCHEMA = "model_id string, step int, cluster_id int, centroid array<double>, saved_at timestamp"
 
 
+def save_snapshot(spark: SparkSession, path: str, model_id: str, step: int, centroids: Model, mode: str = "append") -> None:
+    """Write one step's centroids to a snapshot table ``(model_id, step,
+    cluster_id, centroid, saved_at)``; k rows."""
+    now = dt.datetime.now(dt.timezone.utc)
+    rows = [(model_id, step, cid, vec, now) for cid, vec in centroids]
+    spark.createDataFrame(rows, SNAPSHOT_SCHEMA).coalesce(1).write.mode(mode).parquet(path)
+
+
 def snapshot_writer(spark: SparkSession, path: str, model_id: str):
-    """A step callback that appends each step's centroids to a snapshot table
-    ``(model_id, step, cluster_id, centroid, saved_at)``; k rows per step."""
+    """A step callback that appends each step's centroids to a snapshot table."""
 
     def write(_key, step: int, centroids: Model, _counts) -> None:
-        now = dt.datetime.now(dt.timezone.utc)
-        rows = [(model_id, step, cid, vec, now) for cid, vec in centroids]
-        frame = spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
-        frame.coalesce(1).write.mode("append").parquet(path)
+        save_snapshot(spark, path, model_id, step, centroids)
 
     return write
 
@@ -211,15 +215,19 @@ def cluster_readings_job(
     mode: str = "errorifexists",
 ) -> DataFrame:
     """The whole table job: quarantine invalid readings, fit, save the model
-    and the assignments, snapshot every step, and report purity."""
+    and the assignments, snapshot the start and every step, and report purity.
+    Assignments are those of the fit's last step, as the model counts them."""
     out = out_dir or tables.scratch_path(spark, "cluster_readings")
     readings = tables.readings(spark, tables_dir)
     rejected = rejected_points(readings)
     rejected.write.mode(mode).parquet(f"{out}/quarantine")
     points = valid_points(readings).select("point_id", "features")
-    state = fit_kmeans(points, k, max_iter, tol, seed, on_step=snapshot_writer(spark, f"{out}/snapshots", "cluster_readings"))
+    start = seeded_model(points, k, seed)
+    save_snapshot(spark, f"{out}/snapshots", "cluster_readings", 0, start, mode)
+    on_step = snapshot_writer(spark, f"{out}/snapshots", "cluster_readings")
+    state = fit_kmeans(points, k, max_iter, tol, init=start, on_step=on_step)
     fit_result(spark, state).write.mode(mode).parquet(f"{out}/model")
-    assigned = assign_nearest(points, state.centroids)
+    assigned = assign_nearest(points, state.assigned_to)
     assigned.select("point_id", "cluster_id", "distance").write.mode(mode).parquet(f"{out}/assignments")
     saved = spark.read.parquet(f"{out}/assignments")
     labeled = attach_labels(saved.join(points, "point_id"), tables.annotations(spark, tables_dir), on_missing="null")
@@ -270,7 +278,7 @@ def cluster_label_classifier_job(
 
 
 def _fit_and_vote(spark: SparkSession, points: DataFrame, state: FitState, with_centroid: bool) -> DataFrame:
-    assigned = assign_nearest(points, state.centroids)
+    assigned = assign_nearest(points, state.assigned_to)
     majority = ev.majority_labels(assigned.where(F.col("label").isNotNull()))
     result = fit_result(spark, state).join(majority.select("cluster_id", "cluster_label", "votes"), "cluster_id", "left")
     votes = F.coalesce("votes", F.lit(0)).cast("long").alias("votes")

@@ -43,9 +43,14 @@ Model = list[tuple[int, list[float]]]
 @dataclass
 class FitState:
     """State of one fit: current centroids, the member counts of the last
-    step, steps run and whether the last step converged."""
+    step, steps run and whether the last step converged.
+
+    ``assigned_to`` are the centroids that the last step assigned points to,
+    before it moved them: assigning to them again gives the members that
+    ``counts`` counts and the current centroids are the means of."""
 
     centroids: Model
+    assigned_to: Model = field(default_factory=list)
     counts: dict[int, int] = field(default_factory=dict)
     iterations: int = 0
     converged: bool = False
@@ -160,7 +165,7 @@ def lloyd(
                     counts[int(r["cluster_id"])] = int(round(n)) if weight is not None else int(n)
                 lost = len(new) < len(old)
                 converged = (not lost) and all(l1(old[c], v) <= tol for c, v in new)
-                st.centroids, st.counts = new, counts
+                st.centroids, st.assigned_to, st.counts = new, st.centroids, counts
                 st.iterations += 1
                 st.converged = converged
                 st.done = converged or st.iterations >= max_iter
@@ -183,8 +188,10 @@ def fit_result(spark, state: FitState) -> DataFrame:
 
 
 def seeded_model(points: DataFrame, k: int, seed: int) -> Model:
-    """Starting centroids drawn by :func:`sample_centroids`; no valid point is an error."""
-    model = collect_centroids(sample_centroids(points, k, seed))
+    """Starting centroids drawn by :func:`sample_centroids` from the vectors that are
+    not empty and hold finite values alone; no such vector is an error."""
+    finite = F.forall("features", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    model = collect_centroids(sample_centroids(points.where(finite & (F.size("features") > 0)), k, seed))
     if not model:
         raise ValueError("no valid point to fit")
     return model

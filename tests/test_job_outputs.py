@@ -38,10 +38,21 @@ def test_table_job_writes_and_refuses_existing_outputs(spark, sf001, scratch):
     assert row.n_points + row.n_invalid == 13000 and row.labeled + row.unlabeled == row.n_points
     model = spark.read.parquet(f"{scratch}/model").collect()
     assert len(model) == 7 and sum(r.n for r in model) == row.n_points
-    assert spark.read.parquet(f"{scratch}/assignments").count() == row.n_points
-    assert spark.read.parquet(f"{scratch}/snapshots").select("step").distinct().count() == row.iterations
+    members = spark.read.parquet(f"{scratch}/assignments").groupBy("cluster_id").count().collect()
+    assert {r.cluster_id: r["count"] for r in members} == {r.cluster_id: r.n for r in model}
+    steps = spark.read.parquet(f"{scratch}/snapshots").select("step").distinct().collect()
+    assert {r.step for r in steps} == set(range(row.iterations + 1))
     with pytest.raises(Exception):
         fitting.cluster_readings_job(spark, sf001, out_dir=scratch)
+    fitting.cluster_readings_job(spark, sf001, out_dir=scratch, k=5, max_iter=2, mode="overwrite")
+    assert spark.read.parquet(f"{scratch}/snapshots").count() == 3 * 5
+
+
+def test_seeds_are_drawn_from_finite_vectors(spark):
+    nan, inf = float("nan"), float("inf")
+    rows = [(0, None), (1, []), (2, [nan, 1.0]), (3, [inf, 1.0]), (4, [None, 1.0]), (5, [1.0, 2.0])]
+    points = spark.createDataFrame(rows, "point_id long, features array<double>")
+    assert fitting.seeded_model(points, 6, 42) == [(0, [1.0, 2.0])]
 
 
 def test_ingest_rerun_replaces_outputs(spark, sf001, scratch):
