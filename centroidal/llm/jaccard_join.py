@@ -91,14 +91,13 @@ def _row_sums(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
 def _size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lower ends of size classes, wide enough that linked sets are in the same or in
     neighbouring classes. For each two neighbours: the parts that sets are cut into,
-    and how many of them may be empty (one more part than that is always equal)."""
+    and how many of them may be empty (one more part than that is always equal).
+
+    Two ends lie above `largest`, so the values of a class that holds sets are the
+    same for any `largest`: tasks that see other sets cut theirs alike."""
     ends = [1]
-    while ends[-1] <= largest or len(ends) < 4:
-        size = ends[-1] + 1
-        while -(-size * percent // 100) < ends[-1]:
-            size += 1
-        ends.append(size)
-    ends += [ends[-1] * 2, ends[-1] * 4]
+    while len(ends) < 3 or ends[-2] <= largest:
+        ends.append(max(ends[-1] + 1, (ends[-1] - 1) * 100 // percent + 1))
     parts, spare = [], []
     for low, top in zip(ends, ends[2:]):
         differ = 2 * (top - 1) * (100 - percent) // (100 + percent)
@@ -135,7 +134,7 @@ def _parts(n: int, percent: int):
             if len(seen) > REMEMBERED:
                 seen.clear()
             sizes = np.diff(rows)
-            ends, needed, spare = _size_bands(percent, 1 << int(max(sizes.max(initial=1), 1)).bit_length())
+            ends, needed, spare = _size_bands(percent, int(sizes.max(initial=1)))
             kind = np.searchsorted(ends, sizes, side="right") - 1
             for band in (kind - 1, kind):
                 # No parts where linked sets must be equal: their fingerprints find those.
