@@ -3,11 +3,11 @@
 Known forms are assignments to a password-like name, access keys and long
 hexadecimal runs. Any other long token of letters and digits is tested against the
 smallest alphabet that it fits. A secret looks drawn at random from it: its counts
-are uniform (chi-squared), high and low signs alternate by chance (runs) and
-neighbours are unrelated (serial correlation). Short ordinary names can look so
-too. Each token's p-value is therefore the chance that ordinary text of its length
-is spread as evenly, and the Benjamini-Hochberg rule over all tokens of the table
-bounds the share of false finds.
+are uniform (chi-squared), digits, capitals and small letters alternate by chance
+(runs) and neighbours are unrelated (serial correlation). Short ordinary names can
+look so too. Each token's p-value is therefore the chance that an ordinary name of
+its length comes as close to random in all three, and the Benjamini-Hochberg rule
+over all tokens of the table bounds the share of false finds.
 
 Everything is DataFrame expressions. Null texts are empty and hold nothing."""
 
@@ -36,8 +36,12 @@ ENCODINGS = {
     "^[0-9A-Za-z]+$": UPPER + LOWER + DIGITS,
     "^.+$": UPPER + LOWER + DIGITS + "+/",
 }
-#: How much more than by chance two signs of ordinary names are equal.
-TEXT_EXCESS = 1.0
+#: A sign of another kind than the one before; separators have no kind.
+TURN = "(?=[0-9][A-Za-z]|[A-Z][0-9a-z]|[a-z][0-9A-Z])"
+#: Closeness to random of ordinary names with one and with two cases of letters: its
+#: mean at length 0, the mean's change with the root of the length, and its spread.
+#: Measured on 60,000 paths, file names and identifiers of 20 to 120 signs.
+ORDINARY = {False: (2.65, -1.37, 1.0), True: (4.0, -2.3, 1.5)}
 #: Squared deviations from randomness that one random token in a thousand exceeds.
 RANDOM_LIMIT = 16.3
 FALSE_SHARE = 0.05
@@ -61,13 +65,27 @@ def spans(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), F.aggregate(pairs, empty, add, lambda done: done["all"])).otherwise(F.array().cast(SPAN))
 
 
+def _turns(signs: str) -> tuple[float, float]:
+    """Chance that a random sign is of another kind than the one before, and the
+    covariance of that with the same for the next sign."""
+    shares = [sum(sign in kind for sign in signs) / len(signs) for kind in (DIGITS, UPPER, LOWER)]
+    chance = sum(share * (sum(shares) - share) for share in shares)
+    return chance, sum(share * (sum(shares) - share) ** 2 for share in shares) - chance**2
+
+
+def _encoding(signs: str) -> Column:
+    values = {"turn": _turns(signs)[0], "follow": _turns(signs)[1]} | dict(zip(("mean", "slope", "spread"), ORDINARY[len(signs) > 36]))
+    return F.struct(F.lit(signs).alias("alphabet"), *(F.lit(value).alias(name) for name, value in values.items()))
+
+
 def _tested(tokens: DataFrame) -> DataFrame:
     """Add `random`, whether the tests take the token for random, and `p`."""
-    alphabet = F.coalesce(*(F.when(F.col("token").rlike(pattern), F.lit(signs)) for pattern, signs in ENCODINGS.items()))
+    encoding = F.coalesce(*(F.when(F.col("token").rlike(pattern), _encoding(signs)) for pattern, signs in ENCODINGS.items()))
     coded = (
         tokens.withColumn("token", F.translate("token", "-_", "+/"))
         .where(F.col("token").rlike("[0-9]") & F.col("token").rlike("[A-Za-z]"))
-        .withColumn("alphabet", alphabet)
+        .withColumn("encoding", encoding)
+        .select("*", "encoding.*")
         .withColumn("codes", F.expr("transform(split(token, ''), c -> instr(alphabet, c) - 1)"))
         .withColumn("codes", F.expr("filter(codes, c -> c >= 0)"))
         .withColumn("n", F.size("codes").cast("double"))
@@ -76,15 +94,16 @@ def _tested(tokens: DataFrame) -> DataFrame:
     squares = F.expr("aggregate(transform(array_distinct(codes), c -> power(size(filter(codes, d -> d = c)), 2)), 0D, (s, x) -> s + x)")
     pairs = F.expr("zip_with(slice(codes, 1, size(codes) - 1), slice(codes, 2, size(codes) - 1), (a, b) -> struct(a, b))")
     measured = coded.withColumn("chi", squares * F.col("signs") / F.col("n") - F.col("n")).withColumn("pairs", pairs)
-    turns = F.expr("size(filter(pairs, p -> (p.a * 2 >= signs) <> (p.b * 2 >= signs)))")
     products = F.expr("aggregate(pairs, 0D, (s, p) -> s + ((p.a + 0.5D) / signs - 0.5D) * ((p.b + 0.5D) / signs - 0.5D))")
-    free, steps = F.col("signs") - 1, F.col("n") - 1
-    uniform = (F.col("chi") - free) / F.sqrt(2 * free * steps / F.col("n"))
-    runs = (turns - steps / 2) / F.sqrt(steps / 4)
+    steps, turn = F.col("n") - 1, F.col("turn")
+    uniform = F.sqrt(2 * F.greatest("chi", F.lit(0.0))) - F.sqrt(2 * F.col("signs") - 3)
+    runs = (F.regexp_count("token", F.lit(TURN)) - steps * turn) / F.sqrt(steps * turn * (1 - turn) + 2 * (steps - 1) * F.col("follow"))
     serial = products * 12 / F.sqrt(steps)
-    excess = steps * TEXT_EXCESS
-    return measured.withColumn("random", F.greatest(uniform, F.lit(0.0)) ** 2 + runs**2 + serial**2 <= RANDOM_LIMIT).withColumn(
-        "p", _below((F.col("chi") - free - excess) / F.sqrt(2 * free + 4 * excess))
+    close = runs - uniform / 2 - serial / 2
+    # Names repeat signs and stay in one kind; the opposite doesn't speak against a key.
+    apart = F.greatest(uniform, F.lit(0.0)) ** 2 + F.least(runs, F.lit(0.0)) ** 2 + serial**2
+    return measured.withColumn("random", apart <= RANDOM_LIMIT).withColumn(
+        "p", _below((F.col("mean") + F.col("slope") * F.sqrt(steps) - close) / F.col("spread"))
     )
 
 
