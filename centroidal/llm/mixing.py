@@ -8,7 +8,8 @@ source's r-th slot takes the r-th block of that line.
 
 Ranks and running totals come in two steps, over chunks and within each chunk, so
 a source that holds most of the rows is spread over many tasks. All steps are
-DataFrame expressions, and the order depends on ids alone: reruns agree."""
+DataFrame expressions, and the order depends on ids alone, or on texts where ids are
+null or repeat: reruns agree."""
 
 from __future__ import annotations
 
@@ -77,37 +78,44 @@ def schedule(spark: SparkSession, targets: DataFrame) -> DataFrame:
     return ranked.select("place", "rank", "slot").union(late.select("place", "rank", F.lit(int(slots or 0)).cast("long") + F.col("rank")))
 
 
-def mixture(documents: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """`(sizes, pieces)` of the mix of `documents(doc_id, text, source)`.
+def _numbered(documents: DataFrame, *kept: str) -> DataFrame:
+    """Every document of `documents(doc_id, text, source)` with its `size` in words, a
+    digest of its text and a `row` number of its own, since ids may be null or repeat."""
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    row = F.monotonically_increasing_id().alias("row")
+    return saved(documents.select(row, "doc_id", "source", words.alias("size"), F.xxhash64("text").alias("digest"), *kept), "sizes")
+
 
-    `sizes` has every document with its words, its source's words and target.
-    `pieces` has `(doc_id, slot, start, words)`: each slot's stretches of documents,
+def mixture(sizes: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """`(sized, pieces)` of the mix of numbered documents.
+
+    `sized` has every document with its words, its source's words and target.
+    `pieces` has `(row, slot, start, words)`: each slot's stretches of documents,
     from word `start` on. Null texts have no words and are never drawn."""
-    spark = documents.sparkSession
-    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = saved(documents.select("doc_id", "source", words.alias("size")), "sizes")
+    spark = sizes.sparkSession
     targets = saved(source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size"))), "targets")
-    sized = sizes.join(F.broadcast(targets), sizes.source.eqNullSafe(targets.source)).select("doc_id", "size", "place", "source_size", "target")
+    sized = sizes.join(F.broadcast(targets), sizes.source.eqNullSafe(targets.source)).select("row", "doc_id", "digest", "size", "place", "source_size", "target")
 
     chunks = sizes.count() // CHUNK + 1
-    mixed = F.xxhash64("doc_id", F.lit(seed))
+    mixed = F.when(F.col("doc_id").isNull(), F.xxhash64("digest", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))
     shuffled = sized.where("size > 0").withColumn("order", mixed).withColumn("chunk", F.pmod(F.shiftright("order", 20), F.lit(chunks)))
-    lined = _running(shuffled, "place", "chunk", [F.col("order"), F.col("doc_id")], F.col("size"), "begin")
+    lined = _running(shuffled, "place", "chunk", [F.col("order"), F.col("doc_id"), F.col("digest"), F.col("row")], F.col("size"), "begin")
     # A source's line runs through its documents up to the target, at most twice.
     laps = lined.withColumn("lap", F.explode(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1)))).withColumn("begin", F.col("begin") + F.col("lap") * F.col("source_size"))
     drawn = laps.withColumn("end", F.least(F.col("begin") + F.col("size"), F.round("target").cast("long"))).where("begin < end")
     ranks = F.sequence(F.floor(F.col("begin") / SLOT_WORDS), F.floor((F.col("end") - 1) / SLOT_WORDS))
     blocks = drawn.withColumn("rank", F.explode(ranks))
     low, high = F.greatest("begin", F.col("rank") * SLOT_WORDS), F.least("end", (F.col("rank") + 1) * SLOT_WORDS)
-    pieces = blocks.join(schedule(spark, targets), ["place", "rank"]).select("doc_id", "slot", (low - F.col("begin")).alias("start"), (high - low).alias("words"))
+    pieces = blocks.join(schedule(spark, targets), ["place", "rank"]).select("row", "slot", (low - F.col("begin")).alias("start"), (high - low).alias("words"))
     return sized, pieces
 
 
 def mixed_texts(documents: DataFrame) -> DataFrame:
     """The mix itself: `(slot, doc_id, source, start, words, text)`, to be read by slot.
     A stretch that is not a whole document has its words joined by single spaces."""
-    sizes, pieces = mixture(documents)
-    texts = documents.select("doc_id", "source", "text").join(pieces, "doc_id").join(sizes.select("doc_id", "size"), "doc_id")
+    numbered = _numbered(documents, "text")
+    _, pieces = mixture(numbered)
+    texts = numbered.join(pieces, "row")
     part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.col("start").cast("int") + 1, F.col("words").cast("int")), " ")
     return texts.select("slot", "doc_id", "source", "start", "words", F.when(F.col("words") == F.col("size"), F.col("text")).otherwise(part).alias("text"))
 
@@ -119,6 +127,6 @@ def mixture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def words_taken(documents: DataFrame) -> DataFrame:
     """`(doc_id, size, source_size, target, taken)` for every document."""
-    sizes, pieces = mixture(documents)
-    taken = pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"))
-    return sizes.join(taken, "doc_id", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+    sizes, pieces = mixture(_numbered(documents))
+    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
+    return sizes.join(taken, "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))

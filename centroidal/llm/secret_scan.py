@@ -117,31 +117,41 @@ def _below(z: Column) -> Column:
 
 
 def _random_spans(candidates: DataFrame) -> DataFrame:
-    """`(doc_id, random)`: the tokens that pass the tests and the false-discovery rule."""
-    tokens = candidates.select("doc_id", F.explode("tokens").alias("t")).select("doc_id", "t.start", "t.end", F.col("t.found").alias("token"))
+    """`(_row, random)`: the tokens that pass the tests and the false-discovery rule."""
+    tokens = candidates.select("_row", F.explode("tokens").alias("t")).select("_row", "t.start", "t.end", F.col("t.found").alias("token"))
     step = F.least(F.floor(-10 * F.log10(F.greatest("p", F.lit(1e-30)))), F.lit(300)).cast("int")
     tested = _tested(tokens).withColumn("step", step)
     counts = tested.groupBy("step").agg(F.count("*").alias("n"))  # 301 rows at most
     ranked = counts.withColumn("rank", F.sum("n").over(Window.orderBy(F.desc("step")))).crossJoin(counts.agg(F.sum("n").alias("total")))
     limit = ranked.where(F.pow(F.lit(10.0), -F.col("step") / 10) <= FALSE_SHARE * F.col("rank") / F.col("total")).agg(F.min("step").alias("limit"))
     kept = tested.crossJoin(F.broadcast(limit)).where("random and step >= limit")
-    return kept.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", F.lit(3).alias("kind"))).alias("random"))
+    return kept.groupBy("_row").agg(F.collect_list(F.struct("start", "end", F.lit(3).alias("kind"))).alias("random"))
 
 
 def secrets(documents: DataFrame) -> DataFrame:
     """`(doc_id, spans)` for every document: `spans` holds `(start, end, kind)` by
     start, `kind` being a place in `KINDS`. Tokens inside a known form are its own.
-    Ids are unique; other columns are ignored."""
+    Ids may be null or repeat; other columns are ignored."""
+    return _with_spans(documents, "doc_id").select("doc_id", "spans")
+
+
+def _with_spans(documents: DataFrame, *kept: str) -> DataFrame:
+    """The columns `kept` of every row, and its `spans`. Rows are told apart by a number
+    that is saved with them; only those with tokens to test are joined."""
     text = F.coalesce("text", F.lit(""))
     named = F.filter(spans(text, ASSIGNED), lambda s: F.length(F.regexp_extract(s["found"], ASSIGNED, 1)) >= 6)
     known = [_of_kind(found, kind) for kind, found in enumerate((named, spans(text, ACCESS_KEY), spans(text, HEX)))]
-    found = documents.select("doc_id", F.array_sort(F.concat(*known)).alias("known"), spans(text, TOKEN).alias("tokens"))
+    whole = F.struct(*(F.col(name) for name in kept)).alias("document")
+    found = documents.select(whole, F.array_sort(F.concat(*known)).alias("known"), spans(text, TOKEN).alias("tokens"))
     apart = F.filter("tokens", lambda t: ~F.exists("known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
-    found = saved(found.select("doc_id", "known", apart.alias("tokens")), "secrets")
-    random = _random_spans(found.where(F.size("tokens") > 0))
+    found = saved(found.select(F.monotonically_increasing_id().alias("_row"), "document", "known", apart.alias("tokens")), "secrets")
+    tested = found.where(F.size("tokens") > 0)
+    random = _random_spans(tested)
     ordered = F.array_sort(F.concat("known", F.coalesce("random", F.array().cast("array<struct<start:int,end:int,kind:int>>"))))
     by_start = F.array_sort(F.transform(ordered, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))))
-    return found.join(random, "doc_id", "left").select("doc_id", by_start.alias("spans"))
+    joined = tested.join(random, "_row", "left").select("document", by_start.alias("spans"))
+    rest = found.where(F.size("tokens") == 0).withColumn("random", F.lit(None)).select("document", by_start.alias("spans"))
+    return rest.union(joined).select("document.*", "spans")
 
 
 def _of_kind(found: Column, kind: int) -> Column:
@@ -168,13 +178,12 @@ def redacted(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
     """The documents with every secret in `text` replaced by `mark`. Overlapping
     spans become one mark. All columns and rows are kept; texts without a secret,
     null ones too, stay as they are."""
-    found = saved(secrets(documents).where(F.size("spans") > 0).select("doc_id", F.col("spans").alias("secret_spans")), "secret-spans")
+    found = _with_spans(documents, *documents.columns)
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def cut(done: Column, span: Column) -> Column:
         gap = F.substring(F.col("text"), done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["text"], gap, F.when(span["start"] >= done["at"], mark).otherwise("")).alias("text"))
 
-    clean = F.aggregate(F.col("secret_spans"), start, cut, lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
-    joined = documents.join(found, "doc_id", "left")
-    return joined.withColumn("text", F.when(F.col("secret_spans").isNotNull(), clean).otherwise(F.col("text"))).select(*documents.columns)
+    clean = F.aggregate(F.col("spans"), start, cut, lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
+    return found.withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))).select(*documents.columns)
