@@ -73,8 +73,7 @@ def learn_terms(sample: DataFrame) -> dict[str, bool]:
     terms: dict[str, bool] = {}
     for unit in sorted((row.unit for row in found), key=lambda u: (len(u), u)):
         word = unit.rstrip("$")
-        if not any(word.startswith(t) for t, stem in terms.items() if stem):
-            terms[word] = unit == word
+        terms[word] = terms.get(word, False) or unit == word
     return terms
 
 
@@ -85,17 +84,17 @@ class Lexicon:
         self.root: dict = {}
         self.stems = tuple(term for term, stem in terms.items() if stem)
         self.exact = {term for term, stem in terms.items() if not stem}
-        for term in self.exact:
+        for term, stem in terms.items():
             node = self.root
             for sign in term if len(term) >= EDITED else "":
                 node = node.setdefault(sign, {})
             if node is not self.root:
-                node[""] = term
+                node[""] = stem
         # One edit leaves the first or the second half of a term as it was.
         keys: dict[tuple[bool, int], set[int]] = {}
         for term, stem in terms.items():
             spelled = term.encode()
-            half = min(len(spelled), 4) if stem or len(term) < EDITED else min(len(spelled) // 2, 4)
+            half = min(len(spelled), 4) if len(term) < EDITED else min(len(spelled) // 2, 4)
             lengths = [0] if stem else range(max(half, len(spelled) - 3), len(spelled) + 4)
             for length in lengths:
                 keys.setdefault((True, half), set()).add(int.from_bytes(spelled[:half]) << 6 | length)
@@ -106,6 +105,12 @@ class Lexicon:
         self.heads, self.tails = np.zeros(1 << 16, dtype=bool), np.zeros(1 << 16, dtype=bool)
         for (front, size), found in self.keys.items():
             (self.heads if front else self.tails)[(found >> 6 >> 8 * (size - 2) if front else found >> 6) & 0xFFFF] = True
+        # The second half of a stem can be followed by anything, and an edit moves it.
+        self.inner, self.reach = np.zeros(1 << 18, dtype=bool), 0
+        for spelled in (term.encode() for term in self.stems if len(term) >= EDITED):
+            half = len(spelled) // 2
+            self.inner[_three(np.frombuffer(spelled, np.uint8), np.array([half]))] = True
+            self.reach = max(self.reach, half + 5)
         self.known: dict[str, int | None] = {}
 
     def possible(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -113,6 +118,9 @@ class Lexicon:
         some = self.heads[_pair(data, starts)] | self.tails[_pair(data, ends - 2)]
         rare = np.flatnonzero(some)
         some[rare] = self._exact(data, starts[rare], ends[rare])
+        for gap in range(self.reach):
+            at = np.minimum(starts + gap, ends - 3)
+            some |= self.inner[_three(data, at)]
         return some
 
     def _exact(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -127,8 +135,8 @@ class Lexicon:
         return some
 
     def distance(self, word: str) -> int | None:
-        """0 if the word is a term or begins with a stem, 1 if it is one edit away
-        from a term, else null."""
+        """0 if the word is a term or begins with a stem, 1 if it or its beginning is
+        one edit away from that, else null."""
         if word in self.exact or word.startswith(self.stems):
             return 0
         if word not in self.known:
@@ -144,7 +152,7 @@ class Lexicon:
         stack = [(self.root, 0, (2, 0, 1))]
         while stack:
             node, depth, state = stack.pop()
-            if "" in node and -1 <= size - depth <= 1 and state[size - depth + 1] <= 1:
+            if node.get("") or ("" in node and -1 <= size - depth <= 1 and state[size - depth + 1] <= 1):
                 return 1
             if depth <= size:
                 for sign, below in node.items():
@@ -166,6 +174,11 @@ def _pair(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return data[at].astype(np.int64) << 8 | data[at + 1]
 
 
+def _three(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A number under 2 ** 18 for the three bytes from `at` on."""
+    return (data[at].astype(np.int64) << 12 ^ data[at + 1].astype(np.int64) << 6 ^ data[at + 2]) & 0x3FFFF
+
+
 def _features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     """Exact, misspelled and quoted hits of every text, as counts and by length."""
     data, offsets = text_bytes(texts)
