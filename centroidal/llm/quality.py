@@ -1,11 +1,12 @@
 """Text quality: random-indexing word vectors pooled per document, scored by a
 small calibrated network.
 
-Words enter by their shape (`Ab.`, `AB!`, `ab&`), so a model carries over to words
-and languages it hasn't seen. Every shape has a fixed random index vector; its
-context vector is the sum of its neighbours' index vectors over the sample. A
-document is the mean of its words' vectors, with its length and its shares of
-repeated words and word pairs."""
+Words enter as themselves, by a hash, and by their shape (`Ab.`, `AB!`, `ab&`), so a
+model knows poor vocabulary and carries over to words and languages it hasn't seen.
+Every word and shape has a fixed random index vector; its context vector is the sum
+of its neighbours' index vectors over the sample. A document is the mean of its
+words' and shapes' vectors, with its length and its shares of repeated words and
+word pairs."""
 
 from __future__ import annotations
 
@@ -21,7 +22,8 @@ from centroidal.llm.network import fit_network, held_out, labelled_sample
 from centroidal.llm.words import Words, pieces, shingle_sets, split_words, text_bytes, words_of
 from centroidal.sources.tables import table
 
-SHAPES, WIDTH, REACH = 4096, 32, 2
+#: Hashed shapes and, after them, hashed words that have a vector.
+SHAPES, WORDS, WIDTH, REACH = 4096, 1 << 15, 32, 2
 
 _KINDS = np.arange(256, dtype=np.uint8)
 _KINDS[65:91] = 65
@@ -29,7 +31,7 @@ _KINDS[97:123] = 97
 _KINDS[128:] = 97
 _KINDS[48:58] = 48
 _KINDS[[9, 10, 11, 12, 13]] = 32
-_INDEX = np.random.default_rng(3).choice(np.array([-1, 0, 1], np.float32), (SHAPES, WIDTH), p=[0.1, 0.8, 0.1])
+_INDEX = np.random.default_rng(3).choice(np.array([-1, 0, 1], np.float32), (SHAPES + WORDS, WIDTH), p=[0.1, 0.8, 0.1])
 
 
 def _shapes(column: pa.Array) -> Words:
@@ -42,33 +44,40 @@ def _shapes(column: pa.Array) -> Words:
     return words_of(kinds[keep], np.concatenate([[0], np.cumsum(keep)])[offsets])
 
 
+def _places(column: pa.Array) -> list[tuple[Words, np.ndarray]]:
+    """The shapes and the words of a column, each with the places of their vectors."""
+    shapes, words = _shapes(column), split_words(column)
+    return [(shapes, (shapes.hashes % np.uint64(SHAPES)).astype(np.int64)), (words, (words.hashes % np.uint64(WORDS)).astype(np.int64) + SHAPES)]
+
+
 def _contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Summed index vectors of each shape's neighbours, one table for each task."""
-    total = np.zeros((SHAPES, WIDTH), np.float32)
+    """Summed index vectors of each word's and shape's neighbours, one table for each task."""
+    total = np.zeros(_INDEX.shape, np.float32)
     for batch in pieces(batches):
-        words = _shapes(batch["text"])
-        shape, owner = (words.hashes % np.uint64(SHAPES)).astype(np.int64), words.owner()
-        for gap in range(1, REACH + 1):
-            near = owner[gap:] == owner[:-gap]
-            left, right = shape[:-gap][near], shape[gap:][near]
-            pairs, counts = np.unique(left * SHAPES + right, return_counts=True)
-            left, right = pairs // SHAPES, pairs % SHAPES
-            np.add.at(total, left, _INDEX[right] * counts[:, None].astype(np.float32))
-            np.add.at(total, right, _INDEX[left] * counts[:, None].astype(np.float32))
+        for words, place in _places(batch["text"]):
+            owner, near = words.owner(), np.zeros((len(place), WIDTH), np.float32)
+            for gap in range(1, REACH + 1):
+                same = (owner[gap:] == owner[:-gap])[:, None]
+                near[:-gap] += _INDEX[place[gap:]] * same
+                near[gap:] += _INDEX[place[:-gap]] * same
+            order = np.argsort(place, kind="stable")
+            found, first = np.unique(place[order], return_index=True)
+            if len(found):
+                total[found] += np.add.reduceat(near[order], first, axis=0)
     yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["vectors"])
 
 
 def _features(column: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """One row of network inputs for every text."""
-    shapes, words = _shapes(column), split_words(column)
-    counts = np.diff(shapes.rows)
-    some = np.flatnonzero(counts)
-    pooled = np.zeros((len(counts), vectors.shape[1]))
-    if len(some):
-        each = vectors[(shapes.hashes % np.uint64(SHAPES)).astype(np.int64)]
-        pooled[some] = np.add.reduceat(each, shapes.rows[:-1][some], axis=0) / counts[some, None]
+    pooled = []
+    for words, place in _places(column):
+        counts = np.diff(words.rows)
+        some = np.flatnonzero(counts)
+        pooled.append(np.zeros((len(counts), vectors.shape[1])))
+        if len(some):
+            pooled[-1][some] = np.add.reduceat(vectors[place], words.rows[:-1][some], axis=0) / counts[some, None]
     distinct = [np.diff(shingle_sets(words, n)[1]) / np.maximum(counts - n + 1, 1) for n in (1, 2)]
-    return np.column_stack([pooled, np.log1p(counts), *distinct])
+    return np.column_stack([*pooled, np.log1p(counts), *distinct])
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality") -> Callable[[pa.Array], np.ndarray]:
@@ -77,9 +86,9 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality")
     Learns from a bounded sample outside the held-out fifth of the ids. Null and
     empty texts have a score like any other."""
     sample = saved(labelled_sample(documents, labels, label), "quality-sample")
-    context = np.zeros((SHAPES, WIDTH), np.float32)
+    context = np.zeros(_INDEX.shape, np.float32)
     for row in sample.coalesce(8).mapInArrow(_contexts, "vectors binary").toLocalIterator():
-        context += np.frombuffer(row.vectors, np.float32).reshape(SHAPES, WIDTH)
+        context += np.frombuffer(row.vectors, np.float32).reshape(_INDEX.shape)
     norms = np.linalg.norm(context, axis=1, keepdims=True)
     vectors = np.hstack([_INDEX, context / np.maximum(norms, 1)]).astype(np.float32)
 
@@ -89,7 +98,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality")
             yield pa.RecordBatch.from_arrays([pa.array(list(rows), pa.list_(pa.float64())), batch["label"]], ["x", "label"])
 
     rows = sample.mapInArrow(inputs, "x array<double>, label int").toArrow()
-    x = rows["x"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1) if len(rows) else np.zeros((0, 2 * WIDTH + 3))
+    x = rows["x"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1) if len(rows) else np.zeros((0, 4 * WIDTH + 3))
     order = np.lexsort(x.T)
     network = fit_network(x[order], rows["label"].to_numpy()[order])
     return lambda texts: network.probabilities(_features(texts, vectors))
