@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -155,14 +156,17 @@ class Lexicon:
             if node.get("") or ("" in node and -1 <= size - depth <= 1 and state[size - depth + 1] <= 1):
                 return 1
             if depth <= size:
-                for sign, below in node.items():
-                    if sign:
-                        after = _step(state, tuple(sign != letter for letter in padded[depth : depth + 3]))
+                one, two, three = padded[depth : depth + 3].ljust(3)
+                # With the edit spent, only the letters at hand lead on.
+                for sign in node if 0 in state else {one, two, three}:
+                    if sign and sign in node:
+                        after = _step(state, (sign != one, sign != two, sign != three))
                         if min(after) <= 1:
-                            stack.append((below, depth + 1, after))
+                            stack.append((node[sign], depth + 1, after))
         return None
 
 
+@cache
 def _step(state: tuple[int, int, int], differs: tuple[bool, ...]) -> tuple[int, int, int]:
     """The state one sign further down the trie."""
     short = min(state[1] + 1, state[0] + differs[0])
