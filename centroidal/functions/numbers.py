@@ -19,7 +19,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?\z"
 # Non-finite spellings a JVM parses; case matters.
 SPECIAL_PATTERN = r"^[+-]?(NaN|Infinity)\z"
 # Characters trimmed from both ends of a field: everything up to U+0020.
-TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
+TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -29,7 +29,7 @@ def _col(c: Column | str) -> Column:
 def split_fields(text: Column | str) -> Column:
     """Split at commas, dropping empty fields at the end (as ``String.split``
     does), then trim each field. An empty or all-comma text has no fields."""
-    stripped = F.regexp_replace(_col(text), ",+$", "")
+    stripped = F.regexp_replace(_col(text), r",+\z", "")
     raw = F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, ",", -1))
     return F.transform(raw, lambda s: F.regexp_replace(s, TRIM_PATTERN, ""))
 
@@ -43,28 +43,39 @@ def is_special(field: Column) -> Column:
 
 
 def field_value(field: Column) -> Column:
-    """The double a trimmed field stands for; null if it is not a number."""
+    """The double a trimmed field stands for, infinite if it is too large for one;
+    null if it is not a number."""
     return (
-        F.when(is_decimal(field), F.regexp_replace(field, "[dDfF]$", "").cast("double"))
-        .when(field.rlike(r"^[+-]?NaN$"), F.lit(float("nan")))
-        .when(field.rlike(r"^-Infinity$"), F.lit(float("-inf")))
-        .when(field.rlike(r"^\+?Infinity$"), F.lit(float("inf")))
+        F.when(is_decimal(field), F.regexp_replace(field, r"[dDfF]\z", "").cast("double"))
+        .when(field.rlike(r"^[+-]?NaN\z"), F.lit(float("nan")))
+        .when(field.rlike(r"^-Infinity\z"), F.lit(float("-inf")))
+        .when(field.rlike(r"^\+?Infinity\z"), F.lit(float("inf")))
     )
 
 
 def parse_fields(fields: Column) -> Column:
     """Struct describing an array of trimmed fields:
 
-    ``n_fields``, ``numeric`` (every field is a decimal, NaN or Infinity),
-    ``finite`` (no NaN or Infinity among them) and ``values`` (the doubles,
-    meaningful only when ``numeric``).
+    ``n_fields``, ``numeric`` (every field is a decimal within the range of
+    doubles, NaN or Infinity), ``finite`` (no NaN or Infinity among them) and
+    ``values`` (the doubles, null for a field that is no such number).
     """
-    return F.struct(
-        F.size(fields).alias("n_fields"),
-        F.forall(fields, lambda s: is_decimal(s) | is_special(s)).alias("numeric"),
-        F.forall(fields, lambda s: ~is_special(s)).alias("finite"),
-        F.transform(fields, field_value).alias("values"),
+    inf = F.lit(float("inf"))
+    values = F.zip_with(
+        fields,
+        F.transform(fields, field_value),
+        lambda s, v: F.when((F.abs(v) == inf) & ~is_special(s), F.lit(None)).otherwise(v),
     )
+    # An array of one, so that the fields are parsed once and described from their values.
+    return F.transform(
+        F.array(values),
+        lambda v: F.struct(
+            F.size(v).alias("n_fields"),
+            F.forall(v, lambda x: x.isNotNull()).alias("numeric"),
+            F.forall(v, lambda x: F.abs(x) < inf).alias("finite"),
+            v.alias("values"),
+        ),
+    )[0]
 
 
 def point_line_reason(parsed: Column, dim: int) -> Column:

@@ -23,9 +23,9 @@ from centroidal.functions.numbers import (
 from centroidal.functions.vectors import normalized
 
 # The form of one assignment line: (c1,...,cd,(x1,...,xd,1))
-ASSIGNMENT_PATTERN = r"^\((.*),\((.*),1\)\)$"
+ASSIGNMENT_PATTERN = r"^\((.*),\((.*),1\)\)\z"
 # A truth line splits at its last comma into vector text and a raw label.
-TRUTH_PATTERN = r"(?s)^(.*),([^,]*)$"
+TRUTH_PATTERN = r"(?s)^(.*),([^,]*)\z"
 
 
 def lines_from_files(spark: SparkSession, path: str) -> DataFrame:

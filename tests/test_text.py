@@ -64,6 +64,8 @@ LINES = [
     ("1,,2,3,4,5,6,7", "not_numeric"),
     ("nan,1,2,3,4,5,6,7", "not_numeric"),
     ("0x1p3,1,2,3,4,5,6,7", "not_numeric"),
+    ("1,2,3,4,5,6,7,8,\r", "not_numeric"),  # the last field isn't empty before it is trimmed
+    ("1e999,1,2,3,4,5,6,7", "not_numeric"),
     ("﻿1,2,3,4,5,6,7,8", "not_numeric"),
     ("1,2,3,4,5,6,7", "wrong_length"),
     ("1,2,3,4,5,6,7,8,9", "wrong_length"),
@@ -92,7 +94,7 @@ def test_point_line_reasons(spark):
 def test_strict_read_fails_on_bad_line(spark):
     good = _lines_df(spark, ["1,2,,", " 1.5 ,1e3", "NaN,Infinity"])
     assert [r.features for r in tx.read_points(good).orderBy("point_id").collect()][:2] == [[1.0, 2.0], [1.5, 1000.0]]
-    for bad in ["", "x,y", "1,,2"]:
+    for bad in ["", "x,y", "1,,2", "1,2,\r", "1e999"]:
         with pytest.raises(Exception, match="unparseable point line"):
             tx.read_points(_lines_df(spark, ["1,2", bad])).collect()
 
@@ -106,6 +108,11 @@ def test_strict_reads_fail_without_the_vector(spark):
             read(lines).select(column).collect()
 
 
+def test_assignment_line_ends_at_its_last_parenthesis(spark):
+    lines = _lines_df(spark, ["(1,2,(3,4,1))", "(1,2,(3,4,1))\r", "(1,2,(3,1e999,1))"])
+    assert [r.ok for r in tx.parse_assignment_lines(lines).orderBy("line_id").collect()] == [True, False, False]
+
+
 def test_truth_lines_split_at_last_comma(spark):
     df = _lines_df(spark, ["1,2,a", "1,2, b ", "1,2,", "5", "idle", "1;2;x", ""])
     got = {r.line_id: (r.reason, r.label) for r in tx.classify_truth_lines(df).collect()}
