@@ -44,6 +44,24 @@ def fit_kmeans_job(
     return fit_result(spark, fit_kmeans(points, k, max_iter, tol, seed, metric=metric))
 
 
+def fit_assignments_job(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    mode: str = "errorifexists",
+    **fit_options,
+) -> DataFrame:
+    """Fit as :func:`fit_kmeans_job` does, then save and return every reading with its
+    cluster in the last step, whether or not that step converged: ``(point_id,
+    cluster_id, distance)``. Distances are those to the centroids that the step started
+    from, so each final centroid is the mean of its rows' vectors."""
+    out = out_dir or tables.scratch_path(spark, "fit_assignments")
+    points = valid_readings(spark, tables_dir).select("point_id", "features")
+    state = fit_kmeans(points, **{"k": 7} | fit_options)
+    assign_nearest(points, state.assigned_to).select("point_id", "cluster_id", "distance").write.mode(mode).parquet(out)
+    return spark.read.parquet(out)
+
+
 def fit_kmeans_weighted_job(
     spark: SparkSession,
     tables_dir: str,

@@ -66,6 +66,12 @@ def l1(a: Sequence[float], b: Sequence[float]) -> float:
     return total
 
 
+def settled(old: Model, new: Model, tol: float) -> bool:
+    """True if a step dropped no cluster and moved every centroid by at most ``tol`` in L1."""
+    before = dict(old)
+    return len(new) == len(old) and all(l1(before[c], v) <= tol for c, v in new)
+
+
 def check_parameters(k: int | None = None, max_iter: int = 20) -> None:
     if k is not None and k < 1:
         raise ValueError("k must be at least 1")
@@ -156,15 +162,13 @@ def lloyd(
                 by_run.setdefault(int(r["run"]), []).append(r)
             for i, key in active:
                 st = states[key]
-                old = dict(st.centroids)
                 new: Model = []
                 counts: dict[int, int] = {}
                 for r in sorted(by_run.get(i, []), key=lambda r: r["cluster_id"]):
                     n = r["n"]
                     new.append((int(r["cluster_id"]), [r[f"s{j}"] / n for j in range(dim)]))
                     counts[int(r["cluster_id"])] = int(round(n)) if weight is not None else int(n)
-                lost = len(new) < len(old)
-                converged = (not lost) and all(l1(old[c], v) <= tol for c, v in new)
+                converged = settled(st.centroids, new, tol)
                 st.centroids, st.assigned_to, st.counts = new, st.centroids, counts
                 st.iterations += 1
                 st.converged = converged

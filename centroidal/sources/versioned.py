@@ -34,6 +34,16 @@ def latest_version(spark: SparkSession, table_dir: str, below: int | None = None
     return versions[max(versions)] if versions else None
 
 
+def version_number(path: str) -> int:
+    return int(path.rstrip("/").rpartition("v=")[2])
+
+
+def read_versions(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """The rows of all finished versions, for a table whose versions add to each other."""
+    paths = _versions(spark, table_dir).values()
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
     path = latest_version(spark, table_dir)
     if path is None:
