@@ -3,10 +3,9 @@
 Point lines are parsed and checked per micro-batch and appended to a points
 sink and a quarantine sink. Truth lines are merged into a labels table keyed
 by vector: each batch's accepted lines are reduced to one row per vector and
-merged into the previous version of the table (a later line wins), written as
-the version named by the batch id, so a replayed batch rebuilds the same
-version. Both use per-batch folders and the checkpoint for exactly-once
-results across restarts.
+merged into the buckets that hold these vectors (a later line wins). Updates
+are numbered by the batch id, so a replayed batch gives the same table. Both
+use the checkpoint for exactly-once results across restarts.
 """
 
 from __future__ import annotations
@@ -16,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from centroidal.functions.vectors import normalized
+from centroidal.sources.buckets import BucketTable
 from centroidal.sources.text import ingest_point_lines, ingest_truth_lines
-from centroidal.sources.versioned import latest_version, read_latest, write_version
 from centroidal.streaming.scoring import batch_path, start
 
 POINTS_SCHEMA = "point_id bigint, file_path string, line_no bigint, features array<double>, landed_at timestamp"
@@ -42,44 +41,34 @@ def start_point_ingest(
     return start(lines.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def merge_truth_batch(spark: SparkSession, accepted: DataFrame, labels_dir: str, version: int) -> str:
-    """Merge accepted truth lines ``(line_order, features, label)`` into the
-    labels table: per vector, the line with the larger ``line_order`` wins and
-    ``n_lines`` adds up."""
-    batch = accepted.groupBy(normalized("features").alias("key")).agg(
-        F.max_by(F.struct("line_order", "features", "label"), "line_order").alias("w"), F.count(F.lit(1)).alias("n")
-    ).select("key", "w.line_order", "w.features", "w.label", F.col("n").alias("n_lines"))
-    previous = latest_version(spark, labels_dir, below=version)
-    if previous is None:
-        merged = batch
-    else:
-        old = spark.read.parquet(previous).select(
-            normalized("features").alias("key"), "line_order", "features", "label", "n_lines"
-        )
-        both = old.unionByName(batch)
-        merged = both.groupBy("key").agg(
-            F.max_by(F.struct("line_order", "features", "label"), "line_order").alias("w"), F.sum("n_lines").alias("n_lines")
-        ).select("key", "w.line_order", "w.features", "w.label", "n_lines")
-    return write_version(merged.select("features", "label", "line_order", "n_lines"), labels_dir, version)
+def _latest_per_vector(lines: DataFrame) -> DataFrame:
+    """One row per vector: the line with the largest ``line_order``, and all ``n_lines``."""
+    winner = F.max_by(F.struct("line_order", "features", "label"), "line_order")
+    merged = lines.groupBy("bucket", normalized("features").alias("key")).agg(winner.alias("w"), F.sum("n_lines").alias("n_lines"))
+    return merged.select("w.features", "w.label", "w.line_order", "n_lines", "bucket")
 
 
 def start_truth_merge(
-    lines: DataFrame, labels_dir: str, quarantine: str, checkpoint: str, trigger: dict | None = None
+    lines: DataFrame, labels_dir: str, quarantine: str, checkpoint: str, trigger: dict | None = None, buckets: int = 64
 ) -> StreamingQuery:
-    """Merge landed truth lines into the labels table as they arrive."""
+    """Merge landed truth lines into the labels table as they arrive. ``buckets`` is set
+    when the table is new, and stays."""
+    labels = BucketTable(lines.sparkSession, labels_dir, LABELS_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch.persist()
+        accepted, rejected = ingest_truth_lines(batch)
+        bucket = F.pmod(F.xxhash64(normalized("features")), F.lit(buckets))
+        latest = _latest_per_vector(accepted.select("*", F.lit(1).alias("n_lines"), bucket.alias("bucket"))).persist()
         try:
-            accepted, rejected = ingest_truth_lines(batch)
             rejected.write.mode("overwrite").parquet(batch_path(quarantine, batch_id))
-            merge_truth_batch(spark, accepted, labels_dir, batch_id)
+            labels.update(latest, lambda stored, new: _latest_per_vector(stored.unionByName(new)), batch_id)
         finally:
+            latest.unpersist()
             batch.unpersist()
 
     return start(lines.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def read_labels(spark: SparkSession, labels_dir: str) -> DataFrame:
-    return read_latest(spark, labels_dir)
+    return BucketTable(spark, labels_dir, LABELS_SCHEMA).read()

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from centroidal.functions.vectors import invalid_reason
 from centroidal.operators.assign import assign_nearest
+from centroidal.sources.buckets import BucketTable, replace_by
 from centroidal.sources.versioned import read_latest, write_version
 
 Model = Sequence[tuple[int, Sequence[float]]]
@@ -77,6 +78,56 @@ def start_assign_stream(
     return start(readings.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
+SCORED_SCHEMA = f"{ASSIGNMENT_SCHEMA}, reason string"
+
+
+def start_upsert_stream(
+    readings: DataFrame,
+    model: Model,
+    model_id: str,
+    model_step: int,
+    table_dir: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    dim: int = 8,
+    bucket_ids: int = 1_000_000,
+) -> StreamingQuery:
+    """Keep one current row per reading: its assignment, or why it has none.
+
+    A reading that comes again, from a repeated batch, an earlier run or after another
+    model, replaces its row; of one batch's rows with equal id the last to be ingested
+    counts. Rows are kept in buckets of ``bucket_ids`` neighbouring ids, which grow with
+    time of arrival, so a batch rewrites its newest buckets and those of late repeats."""
+    scored = BucketTable(readings.sparkSession, table_dir, SCORED_SCHEMA)
+
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        last = batch.groupBy("point_id").agg(F.max(F.struct("ingested_at", "features")).alias("r")).select("point_id", "r.features")
+        tagged = last.withColumn("reason", invalid_reason("features", dim))
+        valid = F.col("reason").isNull()
+        rows = assign_nearest(tagged, model).select(
+            "point_id",
+            F.when(valid, F.col("cluster_id")).alias("cluster_id"),
+            F.when(valid, F.col("distance")).alias("distance"),
+            F.when(valid, F.lit(model_id)).alias("model_id"),
+            F.when(valid, F.lit(model_step)).cast("int").alias("model_step"),
+            "reason",
+            F.floor(F.col("point_id") / bucket_ids).alias("bucket"),
+        ).persist()
+        try:
+            scored.update(rows, replace_by("point_id"))
+        finally:
+            rows.unpersist()
+
+    return start(readings.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def read_scored(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The table of :func:`start_upsert_stream`: current assignments, and the quarantine
+    of invalid readings ``(point_id, reason)``."""
+    rows = BucketTable(spark, table_dir, SCORED_SCHEMA).read()
+    return rows.where("reason IS NULL").drop("reason"), rows.where("reason IS NOT NULL").select("point_id", "reason")
+
+
 SIZES_SCHEMA = "cluster_id int, n bigint, mean_distance double, last_observed_at timestamp"
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from centroidal.sources.buckets import BucketTable, replace_by
 from centroidal.streaming import ingest, scoring
 
 MODEL = [(0, [0.0] * 8), (1, [10.0] * 8)]
@@ -116,3 +117,44 @@ def test_hourly_stream_equals_batch_counts(spark, scratch):
     everything = chunks[0].unionByName(chunks[1]).unionByName(chunks[2])
     batch = hourly_cluster_counts(assign_nearest(valid_points(everything), MODEL))
     assert streamed == sorted(tuple(r) for r in batch.collect())
+
+
+def test_upsert_stream_keeps_one_row_per_reading(spark, scratch):
+    landing = f"{scratch}/landing"
+    src = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
+
+    def run(checkpoint, model, model_id):
+        scoring.start_upsert_stream(
+            src, model, model_id, 3, f"{scratch}/t", f"{scratch}/{checkpoint}", {"availableNow": True}, bucket_ids=20
+        ).awaitTermination()
+        good, bad = scoring.read_scored(spark, f"{scratch}/t")
+        return sorted(map(tuple, good.collect())), sorted(map(tuple, bad.collect()))
+
+    for chunk, first in enumerate([0, 40, 30]):  # the last chunk repeats ids of both others
+        _readings(spark, first, 50, chunk + 1).coalesce(2).write.parquet(f"{landing}/chunk-{chunk}")
+        good, bad = run("ckpt", MODEL, "m")
+    ids = range(90)
+    assert [r[0] for r in good] == [i for i in ids if i % 7] and bad == [(i, "non_finite") for i in ids if i % 7 == 0]
+    assert all(r[1:] == (r[0] % 2, 0.0, "m", 3) for r in good)
+    assert run("ckpt", MODEL, "m") == run("second-pass", MODEL, "m") == (good, bad)
+    moved, _ = run("third-pass", [(4, [1.0] * 8)], "other")
+    assert [r[0] for r in moved] == [r[0] for r in good] and {r[1] for r in moved} == {4} and {r[3] for r in moved} == {"other"}
+
+
+def test_update_rewrites_only_its_buckets(spark, scratch):
+    table = BucketTable(spark, f"{scratch}/t", "id long, v string")
+
+    def rows(*pairs):
+        return spark.createDataFrame([(i, v, i // 10) for i, v in pairs], "id long, v string, bucket long")
+
+    assert table.read().collect() == []
+    table.update(rows((1, "a"), (11, "b"), (21, "c")), replace_by("id"), 0)
+    before = set(spark.read.parquet(f"{scratch}/t/rows").inputFiles())
+    assert table.update(rows((11, "x"), (12, "y")), replace_by("id"), 1) == [1]
+    assert len(set(spark.read.parquet(f"{scratch}/t/rows").inputFiles()) - before) == 1
+    now = [(1, "a"), (11, "x"), (12, "y"), (21, "c")]
+    assert sorted(map(tuple, table.read().collect())) == now
+    total = lambda stored, new: stored.unionByName(new).groupBy("id", "bucket").agg(F.concat_ws("", F.sort_array(F.collect_list("v"))).alias("v"))
+    for _ in range(3):  # repeating the newest update starts from the state before it
+        BucketTable(spark, f"{scratch}/t", "id long, v string").update(rows((1, "z")), total, 2)
+        assert sorted(map(tuple, table.read().collect())) == [(1, "az"), *now[1:]]
