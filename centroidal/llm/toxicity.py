@@ -1,7 +1,7 @@
 """Toxic texts by a lexicon that also catches misspelled terms.
 
-The lexicon holds common insults and the words and word stems that labelled toxic
-texts have and clean ones lack. It is kept as a trie. A Levenshtein automaton walks
+The lexicon holds the words and word stems that labelled toxic texts have and clean
+ones lack. It is kept as a trie. A Levenshtein automaton walks
 the trie along each distinct word, so one pass finds every term within one edit. A
 hit counts as quoted when quotation marks or a word of reporting stand near it. A
 small calibrated network turns the counts of plain, misspelled and quoted hits into
@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,21 +24,18 @@ from centroidal.llm.quality import score_documents
 from centroidal.llm.words import pieces, text_bytes, words_of
 from centroidal.sources.tables import table
 
-#: Common insults in English, German, French and Spanish.
-INSULTS = (
-    "idiot moron stupid loser scum worthless pathetic disgusting trash clown "
-    "dummkopf arschloch abschaum versager connard salaud imbécile ordure estúpido basura imbécil"
-).split()
 #: Words that report what someone else said.
 REPORTING = re.compile(rb"\b(said|says|called|quote|quoted|the word|the term|sagte|nannte|wort|dit|mot|dijo|palabra)\b", re.I)
 QUOTES = re.compile("\"|“|”|„|‘|«|»".encode())
-#: Labelled texts that terms are drawn from, the most terms, and bytes of context.
-TERM_ROWS, MOST_TERMS, CONTEXT = 8_000, 2_000, 40
+#: Bytes on each side of a hit that tell whether it is quoted.
+CONTEXT = 40
 STEMS = (4, 5, 6, 7)
 #: Log-likelihood that a term must gain: a million words and stems are tried.
 EVIDENCE = math.log(1e6 / 0.05)
 #: Words whose distance a task remembers.
 REMEMBERED = 200_000
+#: Longer words count as having this many bytes in the quick test.
+LONGEST = 63
 #: Terms shorter than this must be spelled exactly.
 EDITED = 5
 
@@ -51,7 +47,7 @@ _LETTERS[128:] = np.arange(128, 256)
 
 
 def learn_terms(sample: DataFrame) -> dict[str, bool]:
-    """Terms of `sample(text, label)` and whether each is a stem.
+    """Terms of `sample(text, label)`, a bounded table, and whether each is a stem.
 
     A term is kept when the share of toxic texts among those that have it can't be
     chance, given how many words and stems were tried, and is nine tenths or more."""
@@ -65,12 +61,12 @@ def learn_terms(sample: DataFrame) -> dict[str, bool]:
     units = words.select("id", "label", F.explode(F.array(F.concat("word", F.lit("$")), *stems)).alias("unit")).where("unit is not null")
     # Terms need evidence from toxic texts first; only those are looked up in clean ones.
     toxic = units.where("label = 1").distinct().groupBy("unit").agg(F.count("*").alias("toxic"))
-    toxic = toxic.where(F.col("toxic") * -math.log(base) > EVIDENCE).orderBy(F.desc("toxic"), "unit").limit(10 * MOST_TERMS)
-    clean = units.where("label = 0").join(F.broadcast(toxic.select("unit")), "unit").distinct().groupBy("unit").agg(F.count("*").alias("clean"))
+    toxic = toxic.where(F.col("toxic") * -math.log(base) > EVIDENCE)
+    clean = units.where("label = 0").join(toxic.select("unit"), "unit").distinct().groupBy("unit").agg(F.count("*").alias("clean"))
     counts = toxic.join(clean, "unit", "left").withColumn("clean", F.coalesce("clean", F.lit(0)))
     share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     evidence = F.col("toxic") * F.log(share / base) + F.when(share < 1, F.col("clean") * F.log((1 - share) / (1 - base))).otherwise(0)
-    found = counts.where(share >= 0.9).where(evidence > EVIDENCE).orderBy(F.desc(evidence), "unit").limit(MOST_TERMS).collect()
+    found = counts.where(share >= 0.9).where(evidence > EVIDENCE).collect()
     terms: dict[str, bool] = {}
     for unit in sorted((row.unit for row in found), key=lambda u: (len(u), u)):
         word = unit.rstrip("$")
@@ -78,6 +74,9 @@ def learn_terms(sample: DataFrame) -> dict[str, bool]:
     return terms
 
 
+_steps: dict[tuple, tuple[int, int, int]] = {}
+
+
 class Lexicon:
     """A trie of terms, walked by the states of a Levenshtein automaton."""
 
@@ -98,6 +97,7 @@ class Lexicon:
             half = min(len(spelled), 4) if len(term) < EDITED else min(len(spelled) // 2, 4)
             lengths = [0] if stem else range(max(half, len(spelled) - 3), len(spelled) + 4)
             for length in lengths:
+                length = min(length, LONGEST)
                 keys.setdefault((True, half), set()).add(int.from_bytes(spelled[:half]) << 6 | length)
                 if not stem and len(term) >= EDITED:
                     back = min(len(spelled) - half, 4)
@@ -115,7 +115,7 @@ class Lexicon:
         self.known: dict[str, int | None] = {}
 
     def possible(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Which words of 4 to 40 bytes have half of a term where it belongs."""
+        """Which words of 4 bytes or more have half of a term where it belongs."""
         some = self.heads[_pair(data, starts)] | self.tails[_pair(data, ends - 2)]
         rare = np.flatnonzero(some)
         some[rare] = self._exact(data, starts[rare], ends[rare])
@@ -125,7 +125,7 @@ class Lexicon:
         return some
 
     def _exact(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        length, some = ends - starts, np.zeros(len(starts), dtype=bool)
+        length, some = np.minimum(ends - starts, LONGEST), np.zeros(len(starts), dtype=bool)
         for (front, size), keys in self.keys.items():
             key = np.zeros(len(starts), dtype=np.int64)
             for i in range(size):
@@ -166,12 +166,14 @@ class Lexicon:
         return None
 
 
-@cache
 def _step(state: tuple[int, int, int], differs: tuple[bool, ...]) -> tuple[int, int, int]:
     """The state one sign further down the trie."""
+    if (state, differs) in _steps:
+        return _steps[state, differs]
     short = min(state[1] + 1, state[0] + differs[0])
     same = min(short + 1, state[2] + 1, state[1] + differs[1])
-    return short, same, min(same + 1, state[2] + differs[2])
+    _steps[state, differs] = short, same, min(same + 1, state[2] + differs[2])
+    return _steps[state, differs]
 
 
 def _pair(data: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -189,7 +191,7 @@ def _features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     words = words_of(_LETTERS[data], offsets)
     hits = np.zeros((len(texts), 3))
     length = words.ends - words.starts
-    at = np.flatnonzero((length >= 4) & (length <= 40))
+    at = np.flatnonzero(length >= 4)
     at = at[lexicon.possible(words.data, words.starts[at], words.ends[at])]
     _, first, same = np.unique(words.hashes[at], return_index=True, return_inverse=True)
     spelled = (bytes(words.data[words.starts[i] : words.ends[i]]).decode("utf-8", "replace") for i in at[first])
@@ -211,9 +213,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic")
     Learns from bounded samples outside the held-out fifth of the ids. Null and
     empty texts have a score like any other."""
     sample = saved(labelled_sample(documents, labels, label), "toxicity-sample")
-    share = TERM_ROWS / max(sample.count(), TERM_ROWS)
-    terms = learn_terms(sample.where(F.pmod(F.xxhash64("text"), F.lit(10_000)) < int(share * 10_000)))
-    lexicon = Lexicon({word: False for word in INSULTS} | terms)
+    lexicon = Lexicon(learn_terms(sample))
 
     def inputs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
