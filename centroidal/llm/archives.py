@@ -7,12 +7,17 @@ record ends. Each document becomes a WARC record with an identifier, a timestamp
 type and digests made from what the ARC record says. Copies of a payload become
 `revisit` records that refer to the one response.
 
-Spark writes and reads both kinds of file, so they can lie in any store it reaches.
-A file is held in memory whole; `FILE_RECORDS` keeps written files small."""
+Spark writes and reads both kinds of file, so they can lie in any store it reaches,
+gzipped or not. A file is held in memory whole: written ones hold at most
+`FILE_RECORDS` records, and a record over `LARGE` bytes has a file of its own.
+
+Null payloads are empty. Records that are equal in every respect have one identifier,
+and are responses or revisits together."""
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterable, Iterator
@@ -28,7 +33,7 @@ ARC_FIELDS = {
     1: ("url", "ip", "date", "type", "length"),
     2: ("url", "ip", "date", "type", "status", "checksum", "location", "offset", "file", "length"),
 }
-FILE_RECORDS = 1_000
+FILE_RECORDS, LARGE = 1_000, 1 << 18
 #: Bytes of records that a task sends on at a time.
 BATCH_BYTES = 4 << 20
 RECORD = "url string, ip string, date string, type string, head binary, payload binary"
@@ -65,14 +70,20 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
     and the payload."""
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for content in (value.as_py() for batch in batches for value in batch["content"]):
+        for content in _contents(batches):
             yield from _batched(arc_records(content), pa.schema([(n, pa.binary() if t == "binary" else pa.string()) for n, t in map(str.split, RECORD.split(", "))]))
 
     return _files(spark, path).mapInArrow(parse, RECORD)
 
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(path).where("length > 0").select("content")
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).where("length > 0").select("content")
+
+
+def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
+    """The bytes of each file; gzipped ones, in one or many members, are unpacked."""
+    for content in (value.as_py() for batch in batches for value in batch["content"]):
+        yield gzip.decompress(content) if content.startswith(b"\x1f\x8b") else content
 
 
 def _batched(records: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -142,12 +153,18 @@ def write_warc(records: DataFrame, path: str, order: str = "url") -> None:
     ranked = records.withColumn("_order", F.expr(order))
     kind = dict(ranked.dtypes)["_order"]
     named = ranked.mapInArrow(identify, f"{RECORD}, _order {kind}, digest string, name string")
+    found = saved(named.select("digest", "name", "_order", F.coalesce(F.octet_length("payload"), F.lit(0)).alias("size")), "digests")
     # Only payloads that occur again need a response to refer to.
-    responses = named.groupBy("digest").agg(F.max_by("name", F.struct("_order", "name")).alias("response"), F.count("*").alias("n")).where("n > 1").drop("n")
+    responses = found.groupBy("digest").agg(F.max_by("name", F.struct("_order", "name")).alias("response"), F.count("*").alias("n")).where("n > 1").drop("n")
     whole = named.join(saved(responses, "responses"), "digest", "left")
-    made = whole.select(*(c.split()[0] for c in RECORD.split(", ")), "digest", "name", "response").mapInArrow(render, "record binary")
-    text = made.select(F.col("record").cast("string").alias("value"))
-    text.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", FILE_RECORDS).option("compression", "none").text(path)
+    columns = [c.split()[0] for c in RECORD.split(", ")]
+    size = F.coalesce(F.octet_length("payload"), F.lit(0))
+    large = found.where(F.col("size") > LARGE).limit(1).count()
+    for name, some, records_in_file in (("small", size <= LARGE, FILE_RECORDS), ("large", size > LARGE, 1)):
+        if name == "small" or large:
+            made = whole.where(some).select(*columns, "digest", "name", "response").mapInArrow(render, "record binary")
+            text = made.select(F.col("record").cast("string").alias("value")).write.option("lineSep", "\r\n\r\n")
+            text.option("maxRecordsPerFile", records_in_file).option("compression", "gzip").text(f"{path}/{name}")
 
 
 def warc_records(data: bytes) -> Iterator[dict]:
@@ -186,7 +203,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([*((n, pa.string()) for n in names), ("payload_bytes", pa.int64())])
-        for content in (value.as_py() for batch in batches for value in batch["content"]):
+        for content in _contents(batches):
             yield from _batched(rows(content), schema)
 
     return _files(spark, path).mapInArrow(parse, ", ".join(f"{n} string" for n in names) + ", payload_bytes long")
@@ -196,3 +213,13 @@ def convert_archives(spark: SparkSession, arc_path: str, warc_path: str, order:
     """Convert the ARC files under `arc_path` and return what the WARC files hold."""
     write_warc(read_arc(spark, arc_path), warc_path, order)
     return read_warc(spark, warc_path)
+
+
+def captures(records: DataFrame, key: str) -> DataFrame:
+    """`(key, payload_bytes, payload_digest, record_type, refers_to)` of the rows of
+    `read_warc`, with records named by `key`, an SQL expression over their columns:
+    `refers_to` is the key of the response that a revisit stands for."""
+    keyed = records.withColumn("key", F.expr(key))
+    responses = keyed.where("record_type = 'response'").groupBy("record_id").agg(F.max("key").alias("response"))
+    known = keyed.join(responses.withColumnRenamed("record_id", "refers_to"), "refers_to", "left")
+    return known.select("key", "payload_bytes", "payload_digest", "record_type", F.col("response").alias("refers_to"))
