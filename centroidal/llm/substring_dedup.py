@@ -9,11 +9,14 @@ word runs, so equal windows have equal seeds. Neighbouring windows with the same
 form a segment, and only segments whose seed occurs again go on:
 
 * equal segments are repeated as a whole, except the first one;
-* segments that share a seed but differ are compared window by window, first
-  occurrences alone.
+* segments that share a seed but differ, first occurrences alone, are dealt by seed to
+  shards. Each shard is a compressed index of its segments, and backward search finds
+  which of their windows stand earlier in it.
 
 A passage that a third of all texts share is summed up before it is shuffled, and its
-segments are joined by sort-merge, which Spark splits when one key is large."""
+segments are joined by sort-merge, which Spark splits when one key is large. A shard that
+a common seed makes too large is cut into parts, each with its own index; only windows
+that are the first of their kind in such a part are then compared across parts."""
 
 from __future__ import annotations
 
@@ -22,15 +25,19 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from centroidal.llm.fm_index import FMIndex
 from centroidal.llm.graph import saved
 from centroidal.llm.membership import maybe_in
-from centroidal.llm.words import Words, mix, ngram_hashes, pieces, split_words
+from centroidal.llm.words import Words, mix, pieces, split_words
 from centroidal.sources.tables import table
 
 WINDOW, RUN = 20, 4
+SHARD_WORDS = 500_000
+LONGEST = 4096  # windows of a segment that are indexed as one sequence
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -78,40 +85,96 @@ def _all_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([columns[0], *map(pa.array, columns[1:])], ["doc_id", "start", "n", "seed", "content", "loops"])
 
 
-def _asked_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and place of every window of the segments that `asked` lists for a text.
-    Windows that stand further up in the same text come as runs without a hash."""
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, one range after another."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _asked_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The word hashes of the segments that `asked` lists for a text, long ones in pieces."""
     for batch in pieces(batches):
         words = split_words(batch["text"])
-        hashes, at = ngram_hashes(words, WINDOW)
-        for row, asked in enumerate(batch["asked"].to_pylist()):
-            places = np.sort(np.concatenate([np.arange(a["start"], a["start"] + a["n"]) for a in asked]))
-            found, first = np.unique(hashes[np.searchsorted(at, places + words.rows[row])], return_index=True)
-            again = np.delete(places, first)
-            runs = np.flatnonzero(np.diff(again, prepend=-2) != 1)
-            starts = np.concatenate([places[first], again[runs]]).astype(np.int32)
-            lengths = np.concatenate([np.ones(len(first), np.int64), np.diff(np.append(runs, len(again)))]).astype(np.int32)
-            window = pa.array(np.concatenate([found.view(np.int64), np.zeros(len(runs), np.int64)]), mask=np.arange(len(starts)) >= len(first))
-            ids = batch["doc_id"].take(pa.array(np.full(len(starts), row)))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(starts), pa.array(lengths), window], ["doc_id", "start", "n", "window"])
-
-
-def repeated_windows(documents: DataFrame) -> DataFrame:
+        asked, row = pc.list_flatten(batch["asked"]), pc.list_parent_indices(batch["asked"]).to_numpy()
+        start, n = (pc.struct_field(asked, name).to_numpy().astype(np.int64) for name in ("start", "n"))
+        cuts = -(-n // LONGEST)
+        segment = np.repeat(np.arange(len(n)), cuts)
+        skip = _ranges(np.zeros(len(n), dtype=np.int64), cuts) * LONGEST
+        start, n = start[segment] + skip, np.minimum(n[segment] - skip, LONGEST)
+        for at in range(0, len(n), LONGEST):
+            some = slice(at, at + LONGEST)
+            sizes = n[some] + WINDOW - 1
+            hashes = words.hashes[_ranges(words.rows[row[segment[some]]] + start[some], sizes)]
+            offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            columns = [
+                batch["doc_id"].take(pa.array(row[segment[some]])),
+                pa.array(start[some].astype(np.int32)),
+                pc.struct_field(asked, "shard").take(pa.array(segment[some])),
+                pc.struct_field(asked, "parts").take(pa.array(segment[some])),
+                pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes.view(np.int64))),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "shard", "parts", "words"])
+
+
+def _search_shard(shard: pa.Table) -> pa.Table:
+    """Runs of windows that stand earlier in the shard. Where the shard is one of several
+    parts, also each other window, with its hash."""
+    shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")]).combine_chunks()
+    words = shard["words"].combine_chunks()
+    hashes = words.flatten().to_numpy().view(np.uint64)
+    ends = np.cumsum(pc.list_value_length(words).to_numpy())
+    places, again = FMIndex(hashes, ends).repeats(WINDOW)
+    segment = np.searchsorted(ends + np.arange(len(ends)), places)
+    at = places - segment  # each earlier segment has one end mark
+    start = shard["start"].to_numpy()[segment] + at - np.concatenate([[0], ends])[segment]
+    old = np.flatnonzero(again)
+    new = np.ones(len(old), dtype=bool)
+    new[1:] = (np.diff(old) != 1) | (np.diff(segment[old]) != 0)
+    runs = np.flatnonzero(new)
+    lengths = np.diff(np.append(runs, len(old)))
+    first = np.flatnonzero(~again) if shard["parts"][0].as_py() > 1 else np.zeros(0, dtype=np.int64)
+    window = np.zeros(len(first), dtype=np.uint64)
+    for i in range(WINDOW):
+        window = window * _ODD + hashes[at[first] + i]
+    chosen = np.concatenate([old[runs], first])
+    columns = {
+        "doc_id": shard["doc_id"].take(pa.array(segment[chosen])),
+        "start": pa.array(start[chosen].astype(np.int32)),
+        "n": pa.array(np.concatenate([lengths, np.ones(len(first), dtype=np.int64)]).astype(np.int32)),
+        "window": pa.array(np.concatenate([np.zeros(len(runs), np.int64), mix(window).view(np.int64)]), mask=np.arange(len(chosen)) < len(runs)),
+    }
+    return pa.table(columns)
+
+
+def _dealt(segments: DataFrame, shard_words: int) -> DataFrame:
+    """`segments` with the `shard` that each belongs to and the `parts` its seed's share
+    of the words is cut into, so that an index holds about `shard_words` at most."""
+    size = F.col("n") + WINDOW - 1
+    total = segments.agg(F.sum(size)).first()[0] or 0
+    dealt = segments.withColumn("bucket", F.pmod(F.xxhash64("seed"), F.lit(2 * total // shard_words + 1)))
+    large = dealt.groupBy("bucket").agg(F.ceil(F.sum(size) / shard_words).cast("int").alias("parts")).where("parts > 1")
+    parts = F.coalesce("parts", F.lit(1))
+    part = F.pmod(F.xxhash64("doc_id", "start"), parts)
+    return dealt.join(saved(large, "large"), "bucket", "left").select("doc_id", "start", "n", F.xxhash64("bucket", part).alias("shard"), parts.alias("parts"))
+
+
+def repeated_windows(documents: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
     """`(doc_id, start, n)`: runs of `n` windows, from word `start` on, that all stand
-    earlier in the corpus. Ids are unique integers; null texts have no words."""
+    earlier in the corpus. Ids are unique integers; null texts have no words.
+    An index holds about `shard_words` words; the result is the same for any number."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     segments = texts.mapInArrow(_all_segments, "doc_id long, start int, n int, seed long, content long, loops boolean")
     # What occurs again is saved before each join: Spark splits a large key only where
     # neither side comes straight from an aggregate by that key.
     seeds = segments.groupBy("seed").agg(F.count("*").alias("times"), (F.max("loops") | (F.min("content") != F.max("content"))).alias("mixed"))
     seeds = saved(seeds.where("times > 1 or mixed").drop("times"), "seeds")
-    again = saved(maybe_in(segments, "seed", seeds, "seed").join(seeds.hint("merge"), "seed").drop("seed", "loops"), "segments")
+    again = saved(maybe_in(segments, "seed", seeds, "seed").join(seeds.hint("merge"), "seed").drop("loops"), "segments")
     placed = saved(_after_first(again, "content"), "placed")
 
-    asked = placed.where("mixed and not copy").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("asked"))
-    asked = saved(asked, "asked")
+    asked = _dealt(placed.where("mixed and not copy"), shard_words)
+    asked = saved(asked.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "shard", "parts")).alias("asked")), "asked")
     near = maybe_in(texts, "doc_id", asked, "doc_id").join(asked.hint("merge"), "doc_id")
-    windows = saved(near.mapInArrow(_asked_windows, "doc_id long, start int, n int, window long"), "windows")
+    words = near.mapInArrow(_asked_words, "doc_id long, start int, shard long, parts int, words array<long>")
+    windows = saved(words.groupBy("shard").applyInArrow(_search_shard, "doc_id long, start int, n int, window long"), "windows")
     single = _after_first(windows.where("window is not null"), "window").where("copy")
     found = [placed.where("copy"), windows.where("window is null"), single]
     return reduce(DataFrame.union, [f.select("doc_id", "start", "n") for f in found])
