@@ -79,6 +79,47 @@ def compare_saved_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare_models(points, tables.annotations(spark, tables_dir), final_centroids(saved).join(steps, "model_id"))
 
 
+def daily_drift(assigned: DataFrame, deployed_at: int) -> DataFrame:
+    """How far each UTC day's readings have moved from those before ``deployed_at``
+    (microseconds since 1970): ``(day, n, mean_distance, distance_ratio, mix_shift)``.
+
+    ``distance_ratio`` compares the mean distance to the centroids with that of the
+    earlier readings; ``mix_shift`` is the share of the day's readings that would have to
+    change cluster for the earlier mix. Both are null without earlier readings. Readings
+    are summed up by day and cluster first, and everything else works on those sums."""
+    moment = F.unix_micros("observed_at")
+    day = F.date_from_unix_date(F.floor(moment / 86_400_000_000).cast("int"))
+    before = moment < deployed_at
+    sums = assigned.groupBy(day.alias("day"), "cluster_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("distance").alias("distance"),
+        F.count_if(before).alias("base_n"), F.sum(F.when(before, F.col("distance"))).alias("base_distance"),
+    )
+    everything, cluster, same_day = Window.partitionBy(), Window.partitionBy("cluster_id"), Window.partitionBy("day")
+    total = F.sum("base_n").over(everything)
+    share = F.col("n") / F.sum("n").over(same_day)
+    base_share = F.when(total > 0, F.sum("base_n").over(cluster) / total)
+    mixed = sums.select(
+        "day", "n", "distance", F.when(total > 0, F.sum("base_distance").over(everything) / total).alias("base_mean"),
+        # Shares add up to 1 on both sides, so what some clusters gain is what others lose.
+        F.when(base_share.isNotNull(), F.greatest(share - base_share, F.lit(0.0))).alias("gain"),
+    )
+    days = mixed.groupBy("day").agg(
+        F.sum("n").alias("n"), (F.sum("distance") / F.sum("n")).alias("mean_distance"),
+        F.first("base_mean").alias("base_mean"), F.sum("gain").alias("mix_shift"),
+    )
+    ratio = F.when(F.col("base_mean") > 0, F.col("mean_distance") / F.col("base_mean"))
+    return days.select("day", "n", "mean_distance", ratio.alias("distance_ratio"), "mix_shift")
+
+
+def daily_model_drift_job(spark: SparkSession, tables_dir: str, model_id: str = PRESS_MODEL) -> DataFrame:
+    """Drift of the valid readings from a saved model, against those that were observed
+    before its last step was saved."""
+    _, step = model(spark, tables_dir, model_id)
+    saved = tables.models(spark, tables_dir).where((F.col("model_id") == model_id) & (F.col("step") == step))
+    deployed_at = saved.agg(F.max(F.unix_micros("saved_at"))).first()[0]
+    return daily_drift(assigned_readings(spark, tables_dir, model_id), deployed_at)
+
+
 CLUSTER_EPISODES_SQL = SCORED + """, marked AS (
   SELECT *, coalesce((lag(cluster_id) OVER o <> cluster_id)::INT, 1) AS new
   FROM a WHERE source IS NOT NULL WINDOW o AS (PARTITION BY source ORDER BY observed_at, point_id)),
@@ -104,3 +145,13 @@ MODEL_COMPARISON_SQL = with_ctes(
        (SELECT sum(distance * distance) FROM near WHERE near.model_id = c.model_id) AS sse, labeled, misclassified,
        (labeled - misclassified) / labeled AS accuracy, row_number() OVER (ORDER BY misclassified, c.model_id) = 1 AS best
 FROM c JOIN t USING (model_id) GROUP BY c.model_id, c.step, labeled, misclassified"""
+
+DAILY_DRIFT_SQL = SCORED + """, d AS (
+  SELECT observed_at::DATE AS day, cluster_id, distance, observed_at < (SELECT max(saved_at) FROM models
+    WHERE model_id = 'press_states_k7' AND step = (SELECT max(step) FROM models WHERE model_id = 'press_states_k7')) AS base FROM a),
+b AS (SELECT count(*) AS n, avg(distance) AS mean FROM d WHERE base),
+t AS (SELECT day, count(*)::BIGINT AS n, avg(distance) AS mean_distance FROM d GROUP BY day),
+mix AS (SELECT t.day, sum(abs((SELECT count(*) FROM d WHERE d.day = t.day AND d.cluster_id = m.cluster_id) / t.n
+    - (SELECT count(*) FROM d WHERE base AND d.cluster_id = m.cluster_id) / nullif((SELECT n FROM b), 0))) / 2 AS mix_shift
+  FROM t, m GROUP BY t.day)
+SELECT day, n, mean_distance, mean_distance / nullif((SELECT mean FROM b), 0) AS distance_ratio, mix_shift FROM t JOIN mix USING (day)"""

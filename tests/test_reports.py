@@ -131,3 +131,21 @@ def test_reordered_partial_and_respelled_files_are_no_copies(spark, monkeypatch)
     lines = spark.createDataFrame(rows, "line_id long, file_path string, line_no long, value string, landed_at timestamp, reason string")
     got = {r.file_path: (r.copy_of, r.n_rejected) for r in landed_files.audit_files(lines).collect()}
     assert got == {"a": ("b", 0), "b": (None, 0), "c": (None, 0), "d": (None, 0), "e": (None, 0), "z": ("b", 0), "t": ("b", 11)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_daily_drift_matches_sql_statement(spark, data_root, folder):
+    tables_dir = f"{data_root}/{folder}"
+    assert_same(reports.daily_model_drift_job(spark, tables_dir), tables_dir, reports.DAILY_DRIFT_SQL)
+
+
+def test_daily_drift_without_earlier_readings(spark):
+    day = dt.datetime(2026, 3, 4, 12, tzinfo=dt.timezone.utc)
+    rows = [(day, 0, 2.0), (day, 1, 4.0), (day + dt.timedelta(days=1), 1, 0.0)]
+    assigned = spark.createDataFrame(rows, "observed_at timestamp, cluster_id int, distance double")
+    at = int(day.timestamp()) * 1_000_000
+    found = {r.day.day: tuple(r)[1:] for r in reports.daily_drift(assigned, at).collect()}
+    assert found == {4: (2, 3.0, None, None), 5: (1, 0.0, None, None)}
+    found = {r.day.day: tuple(r)[1:] for r in reports.daily_drift(assigned, at + 1).collect()}
+    assert found == {4: (2, 3.0, 1.0, 0.0), 5: (1, 0.0, 0.0, 0.5)}
+    assert reports.daily_drift(assigned.limit(0), at).count() == 0
