@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from centroidal.sources.buckets import BucketTable, replace_by
-from centroidal.streaming import ingest, scoring
+from centroidal.streaming import ingest, learning, scoring
 
 MODEL = [(0, [0.0] * 8), (1, [10.0] * 8)]
 SCHEMA = "point_id bigint, source string, features array<double>, observed_at timestamp, ingested_at timestamp"
@@ -158,3 +159,40 @@ def test_update_rewrites_only_its_buckets(spark, scratch):
     for _ in range(3):  # repeating the newest update starts from the state before it
         BucketTable(spark, f"{scratch}/t", "id long, v string").update(rows((1, "z")), total, 2)
         assert sorted(map(tuple, table.read().collect())) == [(1, "az"), *now[1:]]
+
+
+def test_learning_stream_learns_each_reading_once(spark, scratch):
+    landing = f"{scratch}/landing"
+    src = spark.readStream.schema(SCHEMA).parquet(f"{landing}/*")
+    start = [(0, [1.0] * 8), (1, [8.0] * 8), (2, [-500.0] * 8)]
+
+    def learn():
+        return learning.start_learning_stream(
+            src, start, f"{scratch}/learned", f"{scratch}/bad", f"{scratch}/ckpt", {"availableNow": True}, start_weight=10
+        ).awaitTermination()
+
+    for chunk in range(3):
+        _readings(spark, 50 * chunk, 50, 1).write.parquet(f"{landing}/chunk-{chunk}")
+        learn()
+        learn()  # nothing new has landed
+    learned = {r.cluster_id: r for r in learning.read_learned(spark, f"{scratch}/learned").collect()}
+    valid = [i for i in range(150) if i % 7]
+    odd = sum(i % 2 for i in valid)
+    assert [learned[c].n for c in range(3)] == [len(valid) - odd, odd, 0]
+    want = [10 / (10 + len(valid) - odd), (80 + 10 * odd) / (10 + odd), -500.0]
+    for c in range(3):
+        assert learned[c].centroid == pytest.approx([want[c]] * 8)
+    assert scoring.read_batches(spark, f"{scratch}/bad", scoring.QUARANTINE_SCHEMA).count() == 150 - len(valid)
+
+
+def test_repeated_batch_is_not_learned_twice(spark, scratch):
+    landing = f"{scratch}/landing"
+    src = spark.readStream.schema(SCHEMA).parquet(f"{landing}/*")
+    _readings(spark, 0, 50, 1).write.parquet(f"{landing}/chunk-0")
+    results = []
+    for run in range(2):  # a new checkpoint numbers the same batch 0 again
+        learning.start_learning_stream(
+            src, MODEL, f"{scratch}/learned", f"{scratch}/bad", f"{scratch}/ckpt-{run}", {"availableNow": True}
+        ).awaitTermination()
+        results.append(learning.read_learned(spark, f"{scratch}/learned").orderBy("cluster_id").collect())
+    assert results[0] == results[1]
