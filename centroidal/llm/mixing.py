@@ -115,9 +115,20 @@ def mixed_texts(documents: DataFrame) -> DataFrame:
     A stretch that is not a whole document has its words joined by single spaces."""
     numbered = _numbered(documents, "text")
     _, pieces = mixture(numbered)
-    texts = numbered.join(pieces, "row")
-    part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.col("start").cast("int") + 1, F.col("words").cast("int")), " ")
-    return texts.select("slot", "doc_id", "source", "start", "words", F.when(F.col("words") == F.col("size"), F.col("text")).otherwise(part).alias("text"))
+    # A document's stretches are few beside its words, so each text is moved and split once.
+    drawn = pieces.groupBy("row").agg(F.collect_list(F.struct("slot", "start", "words")).alias("stretches"))
+    parted = F.exists("stretches", lambda s: s["words"] < F.col("size"))
+    split = F.array(F.when(parted, F.regexp_extract_all("text", F.lit(WORD), F.lit(0))))
+
+    def cut(words: Column) -> Column:
+        def text(s: Column) -> Column:
+            part = F.array_join(F.slice(words, s["start"].cast("int") + 1, s["words"].cast("int")), " ")
+            return F.when(s["words"] == F.col("size"), F.col("text")).otherwise(part)
+
+        return F.transform("stretches", lambda s: s.withField("text", text(s)))
+
+    stretches = numbered.join(drawn, "row").select("doc_id", "source", F.explode(F.flatten(F.transform(split, cut))).alias("s"))
+    return stretches.select("s.slot", "doc_id", "source", "s.start", "s.words", "s.text")
 
 
 def mixture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
