@@ -5,9 +5,9 @@ Design
 * The valid points are projected to scalar coordinate columns and persisted
   once; each step is one fresh, shallow plan over that cache, so lineage never
   grows with the step count and a lost cache block is rebuilt from the scan.
-* The model is k centroids. They travel to the executors as literals inside
-  the assignment expression (no join, no shuffle of points), and only the k
-  per-cluster sums come back to the driver: one small aggregate per step.
+* The model is k centroids. They travel to the executors with the task code (no
+  join, no shuffle of points), where NumPy assigns a batch of points at a time.
+  Only the k per-cluster sums come back to the driver: one small aggregate per step.
 * Several fits over the same points (a sweep over k, restarts from several
   seeds) advance together: one pass per step assigns every point under every
   still-running model and aggregates per ``(run, cluster)``. The number of
@@ -33,8 +33,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centroidal.functions.vectors import MAX_DOUBLE, Metric, invalid_reason
-from centroidal.operators.assign import UNROLLED_TERMS, nearest, nearest_sql
+from centroidal.operators.assign import nearest
 from centroidal.operators.centroids import DEFAULT_TOL, sample_centroids
+from centroidal.operators.member_sums import member_sums
 from centroidal.sources.tables import collect_centroids, spread
 
 Model = list[tuple[int, list[float]]]
@@ -89,39 +90,27 @@ def coordinate_frame(points: DataFrame, dim: int, weight: str | None = None) ->
     """
     cols = [F.expr(f"get(features, {i})").alias(f"x{i}") for i in range(dim)]
     if weight is not None:
-        cols.append(F.col(weight).cast("double").alias("w"))
+        cols.append(F.coalesce(F.col(weight).cast("double"), F.lit(0.0)).alias("w"))
     return spread(points.where(invalid_reason("features", dim).isNull()).select(*cols))
 
 
 def _step_aggregate(
     coords: DataFrame, runs: Sequence[tuple[int, Model]], dim: int, metric: str | Metric, weighted: bool
 ) -> list:
+    """What the members of every cluster add up to under every model: ``(run, cluster_id,
+    s0 .. s{dim-1}, n)``, and with a built-in metric their ``distance`` to the centroid."""
     names = [f"x{i}" for i in range(dim)]
-    extra = ["w"] if weighted else []
-    if len(runs) == 1:
-        run_id, model = runs[0]
-        tagged = coords.select(
-            F.lit(run_id).alias("run"), nearest(names, model, metric)["cluster_id"].alias("cluster_id"), *names, *extra
-        )
-    else:
-        # Unroll only while all models together stay small enough for one
-        # generated method; otherwise scan each model as a literal array.
-        unrolled = sum(len(model) for _, model in runs) * dim <= UNROLLED_TERMS
-        choices = F.array(
-            *[
-                F.struct(
-                    F.lit(run_id).alias("run"), nearest(names, model, metric, unrolled)["cluster_id"].alias("cluster_id")
-                )
-                for run_id, model in runs
-            ]
-        )
-        tagged = coords.select(F.explode(choices).alias("_a"), *names, *extra).select(
-            "_a.run", "_a.cluster_id", *names, *extra
-        )
-    if weighted:
-        aggs = [F.expr(f"sum({x} * w)").alias(f"s{i}") for i, x in enumerate(names)] + [F.expr("sum(w)").alias("n")]
-    else:
-        aggs = [F.expr(f"sum({x})").alias(f"s{i}") for i, x in enumerate(names)] + [F.expr("count(1)").alias("n")]
+    if isinstance(metric, str):
+        sums = ["n", "distance", *(f"s{i}" for i in range(dim))]
+        schema = "run int, cluster_id int, " + ", ".join(f"{s} double" for s in sums)
+        parts = coords.mapInArrow(member_sums(runs, dim, metric, weighted), schema)
+        return parts.groupBy("run", "cluster_id").agg(*[F.sum(s).alias(s) for s in sums]).collect()
+    choices = F.array(
+        *[F.struct(F.lit(run_id).alias("run"), nearest(names, model, metric)["cluster_id"].alias("cluster_id")) for run_id, model in runs]
+    )
+    tagged = coords.withColumn("_a", F.explode(choices)).select("_a.*", *coords.columns)
+    times = " * w" if weighted else ""
+    aggs = [F.expr(f"sum({x}{times})").alias(f"s{i}") for i, x in enumerate(names)] + [F.expr("sum(w)" if weighted else "count(1)").alias("n")]
     return tagged.groupBy("run", "cluster_id").agg(*aggs).collect()
 
 
@@ -223,12 +212,8 @@ def fit_kmeans(
 def sse_per_run(points: DataFrame, models: Mapping[Hashable, Model], dim: int) -> dict[Hashable, float]:
     """Sum over points of the squared Euclidean distance to the nearest
     centroid, for several models in one pass."""
-    xs = [f"get(features, {i})" for i in range(dim)]
     keys = list(models)
-    unrolled = sum(len(m) for m in models.values()) * dim <= UNROLLED_TERMS
-    aggs = [
-        F.expr(f"sum(({nearest_sql(xs, models[key], 'squared_euclidean', unrolled)}).distance)").alias(f"r{i}")
-        for i, key in enumerate(keys)
-    ]
-    row = points.where(invalid_reason("features", dim).isNull()).agg(*aggs).collect()[0]
-    return {key: float(row[f"r{i}"]) if row[f"r{i}"] is not None else 0.0 for i, key in enumerate(keys)}
+    total = dict.fromkeys(keys, 0.0)
+    for r in _step_aggregate(coordinate_frame(points, dim), list(enumerate(models.values())), dim, "squared_euclidean", False):
+        total[keys[r["run"]]] += r["distance"]
+    return total
