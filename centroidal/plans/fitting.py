@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from centroidal.operators import evaluate as ev
 from centroidal.operators.assign import assign_nearest
-from centroidal.operators.centroids import DEFAULT_TOL, sample_centroids, sample_centroids_per_group
+from centroidal.operators.centroids import DEFAULT_TOL, sample_centroids
 from centroidal.operators.labels import attach_labels
 from centroidal.operators.validate import DEFAULT_DIM, distinct_vectors, rejected_points, valid_points
 from centroidal.plans.grouped import fit_per_group
@@ -115,18 +115,12 @@ def best_of_seeds_job(
     max_iter: int = 20,
     tol: float = DEFAULT_TOL,
 ) -> DataFrame:
-    """Restarts from several seeds in one fit loop; the seeds are drawn in one
-    job (a per-seed top-k), and the lowest squared error wins, ties to the
-    smaller seed."""
+    """Restarts from several seeds in one fit loop; the lowest squared error
+    wins, ties to the smaller seed."""
     points = valid_readings(spark, tables_dir).select("point_id", "features")
     seed_list = list(seeds)
-    seeded = points.crossJoin(F.broadcast(spark.createDataFrame([(s,) for s in seed_list], "seed int")))
-    drawn = sample_centroids_per_group(seeded, ["seed"], k, "seed").collect()
-    inits: dict[int, Model] = {s: [] for s in seed_list}
-    for r in sorted(drawn, key=lambda r: (r.seed, r.cluster_id)):
-        inits[int(r.seed)].append((int(r.cluster_id), [float(v) for v in r.centroid]))
-    if any(not m for m in inits.values()):
-        raise ValueError("no valid point to fit")
+    # A top-k for each seed, so that no job sorts the points.
+    inits = {s: seeded_model(points, k, s) for s in seed_list}
     states = lloyd(points, inits, max_iter, tol)
     sse = sse_per_run(points, {s: st.centroids for s, st in states.items()}, DEFAULT_DIM)
     best = min(seed_list, key=lambda s: (sse[s], s))
