@@ -251,9 +251,8 @@ def write_assignments_job(
     """Write each valid reading with its nearest saved centroid as
     nested-tuple text lines (several part files) and return the lines."""
     cents, _ = model(spark, tables_dir)
-    model_df = F.broadcast(spark.createDataFrame(cents, "cluster_id int, centroid array<double>"))
     a = assign_nearest(tables.spread(valid_readings(spark, tables_dir).select("point_id", "features")), cents)
-    lines = assignment_lines(a.join(model_df, "cluster_id")).select("point_id", "cluster_id", "line")
+    lines = assignment_lines(a, cents).select("point_id", "cluster_id", "line")
     path = out_dir or tables.scratch_path(spark, "assignments")
     write_lines(lines, path, mode)
     return lines

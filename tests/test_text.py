@@ -12,7 +12,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from centroidal.functions.numbers import format_double
+from centroidal.functions.numbers import format_double, format_vector
 from centroidal.plans import history, textjobs
 from centroidal.sources import tables
 from centroidal.sources import text as tx
@@ -51,6 +51,11 @@ def test_format_double_is_shortest_jvm_text(spark):
     assert back == 0
 
 
+def test_the_smallest_doubles_print_with_the_fewest_digits(spark):
+    row = spark.createDataFrame([([5e-324, None, 1.5, 1e-310],)], "v array<double>").select(format_vector("v"), format_double(F.get("v", 0))).first()
+    assert list(row) == ["5.0E-324,1.5,1.0E-310", "5.0E-324"]
+
+
 # Made-up point lines, some deliberately malformed (header, junk, byte-order
 # mark, decimal commas), with the reason each should get.
 LINES = [
