@@ -17,10 +17,11 @@ Texts that are null or have no words have an empty set and link with nothing."""
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from centroidal.llm.graph import components, saved
@@ -31,24 +32,30 @@ from centroidal.sources.tables import table
 
 #: Tokens in a block of sets that one task compares with itself or another block.
 BLOCK_TOKENS = 750_000
+#: Shares in which sets with many parts are matched.
+SHARES = 3
+#: Low bits of a set's fingerprint that give way to what its parts must agree on.
+NEED_BITS = 16
 #: Set classes that a task remembers, to send the parts of repeated texts once.
 REMEMBERED = 200_000
 
 
-def near_duplicates(documents: DataFrame, n: int = 3, percent: int = 90, key: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(documents: DataFrame, n: int = 3, percent: int = 90, key: str = "doc_id", text: str = "text", shares: int = 1) -> DataFrame:
     """`(key, n_shingles, component_id)` for every row of `documents`.
 
     `component_id` is the smallest key that links reach, the row's own included.
-    Keys are unique integers; other columns are ignored."""
+    Keys are unique integers; other columns are ignored. The parts of sets are matched
+    in so many `shares`, one after another: each needs that share of the disk for its
+    shuffle, and cuts the texts anew."""
     texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     prints = saved(texts.mapInArrow(_prints(n), "id long, n long, high long, low long"), "set-prints")
     classes = prints.where("n > 0").groupBy("n", "high", "low").agg(F.min("id").alias("first"))
 
-    parts = _agreeing(texts.mapInArrow(_parts(n, percent), "part long, high long, band int, need int"))
-    chained = parts.withColumn("before", F.lag("high").over(Window.partitionBy("part").orderBy("high")))
-    groups = saved(components(chained.where("before <> high").select(F.col("high").alias("a"), F.col("before").alias("b"))), "groups")
+    parts = _agreeing([texts.mapInArrow(_parts(n, percent, share, shares), "part long, cut long") for share in range(shares)]).select("part", _node("cut").alias("node"))
+    chained = parts.withColumn("before", F.lag("node").over(Window.partitionBy("part").orderBy("node")))
+    groups = saved(components(chained.where("before <> node").select(F.col("node").alias("a"), F.col("before").alias("b"))), "groups")
     candidates = saved(
-        classes.join(groups, classes.high == groups.node).select(F.col("first").alias("id"), "n", F.col("component").alias("group")), "candidates"
+        classes.join(groups, _node("high") == groups.node).select(F.col("first").alias("id"), "n", F.col("component").alias("group")), "candidates"
     )
     texts = maybe_in(texts, "id", candidates, "id")
     links = saved(_compare(texts.join(_placed(candidates).hint("merge"), "id"), n, percent), "set-links")
@@ -62,7 +69,7 @@ def near_duplicates(documents: DataFrame, n: int = 3, percent: int = 90, key: st
 
 def one_per_group(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """The documents without those that link to one with a smaller id; all columns kept."""
-    groups = saved(near_duplicates(documents, n, percent).where("component_id <> doc_id").select("doc_id"), "copies")
+    groups = saved(near_duplicates(documents, n, percent, shares=SHARES).where("component_id <> doc_id").select("doc_id"), "copies")
     return without(documents, "doc_id", groups)
 
 
@@ -109,21 +116,36 @@ def _size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.
     return np.array(ends), np.array(parts), np.array(spare)
 
 
-def _agreeing(parts: DataFrame) -> DataFrame:
+def _node(fingerprint: str) -> Column:
+    """The bits of a set's fingerprint that its cuts keep."""
+    return F.shiftright(fingerprint, NEED_BITS)
+
+
+def _agreeing(shares: list[DataFrame]) -> DataFrame:
     """The parts of the sets that agree with other sets on as many parts as a linked
     set must. A passage that many texts share makes them agree on few parts only."""
+    shared = reduce(DataFrame.union, [saved(_held_by_several(parts), "shared-parts") for parts in shares])
+    need = F.col("cut").bitwiseAND((1 << NEED_BITS - 1) - 1)
+    enough = saved(shared.groupBy("cut").agg(F.count("*").alias("agree")).where(F.col("agree") >= need).select("cut"), "agreeing")
+    return maybe_in(shared, "cut", enough, "cut").join(enough.hint("merge"), "cut", "left_semi")
+
+
+def _held_by_several(parts: DataFrame) -> DataFrame:
+    """The parts that different sets have, once for each set."""
     of_part = Window.partitionBy("part")
-    marked = parts.withColumn("before", F.lag("high").over(of_part.orderBy("high"))).withColumn("most", F.max("high").over(of_part))
-    new = F.when(F.col("before").isNull(), F.col("most") != F.col("high")).otherwise(F.col("before") != F.col("high"))
-    shared = saved(marked.where(new).select("part", "high", "band", "need"), "shared-parts")
-    enough = saved(shared.groupBy("high", "band").agg(F.count("*").alias("agree"), F.max("need").alias("need")).where("agree >= need").select("high", "band"), "agreeing")
-    return maybe_in(shared, "high", enough, "high").join(enough.hint("merge"), ["high", "band"], "left_semi")
+    marked = parts.withColumn("before", F.lag("cut").over(of_part.orderBy("cut"))).withColumn("most", F.max("cut").over(of_part))
+    new = F.when(F.col("before").isNull(), F.col("most") != F.col("cut")).otherwise(F.col("before") != F.col("cut"))
+    return marked.where(new).select("part", "cut")
 
 
-def _parts(n: int, percent: int):
+def _parts(n: int, percent: int, share: int = 0, shares: int = 1):
     """Fingerprints of the parts of every set, two rounds of parts each, since a set
-    is compared with those of the size class below and above. `need` is the number of
-    parts that aren't empty and that a linked set has in common with it."""
+    is compared with those of the size class below and above.
+
+    Most of what the join shuffles are these rows, so they hold two numbers only. `cut`
+    is the set's fingerprint, but for its low bits. The first of those tells the two
+    rounds apart. The others are the number of parts that aren't empty and that a linked
+    set has in common with it, or the most they can hold, which asks for less."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -152,10 +174,14 @@ def _parts(n: int, percent: int):
                 again, offset = _part_sums(tokens, rows, second, np.uint64(22)), np.cumsum(second)
                 more = [mix(again[offset[o] - count[o] : offset[o]] + mix(label[e] + np.arange(1, count[o] + 1, dtype=np.uint64))) for e, o in zip(empty, owner[empty])]
                 differ = np.minimum(needed[np.maximum(band, 0)] - 1 - spare[np.maximum(band, 0)], sizes * (100 - percent) // percent)
-                need = np.maximum(count - differ - np.bincount(owner[sums == 0], minlength=len(count)), 1).astype(np.int32)
+                need = np.clip(count - differ - np.bincount(owner[sums == 0], minlength=len(count)), 1, (1 << NEED_BITS - 1) - 1)
+                low = (band & 1) << NEED_BITS - 1 | need
+                cut = prints >> np.uint64(NEED_BITS) << np.uint64(NEED_BITS) | low.astype(np.uint64)
                 keys = np.concatenate([mix(sums[full] + label[full]), *more])
                 who = np.concatenate([owner[full], *(np.full(count[o], o) for o in owner[empty])]).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(prints[who].view(np.int64)), pa.array(band[who].astype(np.int32)), pa.array(need[who])], ["part", "high", "band", "need"])
+                mine = keys % np.uint64(shares) == share
+                keys, who = keys[mine], who[mine]
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(cut[who].view(np.int64))], ["part", "cut"])
 
     return run
 

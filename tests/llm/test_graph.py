@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import random
+import time
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from centroidal.llm import graph
 
@@ -21,3 +25,19 @@ def test_components_of_long_chains_and_stars(spark, monkeypatch):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sorted(map(tuple, got)) == sorted((x, min(group)) for group in (chain, star, ring) for x in group)
     assert graph.components(spark.createDataFrame([(1, 1)], "a long, b long")).collect() == []
+
+
+def test_a_saved_table_leaves_no_shuffle_files(spark):
+    folders = [f.toString() for f in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+
+    def files():
+        return {f for folder in folders for f in Path(folder).rglob("shuffle_*.data")}
+
+    before, setting = files(), spark.conf.get(graph.CLEANUP, None)
+    table = graph.saved(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "sums")
+    for _ in range(50):  # Spark deletes them in the background
+        if files() <= before:
+            break
+        time.sleep(0.2)
+    assert files() <= before and table.count() == 7
+    assert spark.conf.get(graph.CLEANUP, None) == setting
