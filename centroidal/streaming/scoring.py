@@ -39,6 +39,21 @@ def start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return w.start()
 
 
+def start_counts(counts: DataFrame, mode: str, write, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Start a stream of counts per cluster, whose state is small beside its input.
+
+    Every batch loads and saves each partition of the state, so there is one for every
+    core at most. A query keeps the settings that it started with, and its checkpoint
+    keeps the number of partitions."""
+    spark, setting = counts.sparkSession, "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), spark.sparkContext.defaultParallelism))
+    try:
+        return start(counts.writeStream.outputMode(mode).foreachBatch(write), checkpoint, trigger)
+    finally:
+        spark.conf.set(setting, before)
+
+
 ASSIGNMENT_SCHEMA = "point_id bigint, cluster_id int, distance double, model_id string, model_step int"
 QUARANTINE_SCHEMA = "point_id bigint, reason string"
 
@@ -150,7 +165,7 @@ def start_cluster_sizes_stream(
         out = batch.select("cluster_id", "n", (F.col("total_distance") / F.col("n")).alias("mean_distance"), "last_observed_at")
         write_version(out.coalesce(1), sink, batch_id)
 
-    return start(sizes.writeStream.outputMode("complete").foreachBatch(write), checkpoint, trigger)
+    return start_counts(sizes, "complete", write, checkpoint, trigger)
 
 
 def read_cluster_sizes(spark: SparkSession, sink: str) -> DataFrame:

@@ -55,6 +55,21 @@ def test_cluster_sizes_continue_after_restart(spark, scratch):
     assert sizes == {0: sum(1 for i in valid if i % 2 == 0), 1: sum(1 for i in valid if i % 2 == 1)}
 
 
+@pytest.mark.parametrize("start", [scoring.start_cluster_sizes_stream])
+def test_counts_keep_a_part_of_state_for_each_core(spark, scratch, start):
+    _readings(spark, 0, 50, 1).write.parquet(f"{scratch}/landing")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 24)
+    try:
+        src = spark.readStream.schema(SCHEMA).parquet(f"{scratch}/landing")
+        query = start(src, MODEL, f"{scratch}/out", f"{scratch}/ckpt", trigger={"availableNow": True})
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "24"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == spark.sparkContext.defaultParallelism
+
+
 def test_late_windows_drop_readings_after_close(spark, scratch):
     landing = f"{scratch}/landing"
     src = spark.readStream.schema(SCHEMA).parquet(f"{landing}/*")
