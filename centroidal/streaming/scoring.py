@@ -200,7 +200,7 @@ def start_late_window_counts(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_path(sink, batch_id))
 
-    return start(counts.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
+    return start_counts(counts, "append", write, checkpoint, trigger)
 
 
 def start_hourly_counts_stream(
