@@ -227,4 +227,4 @@ def start_hourly_counts_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         write_version(batch, sink, batch_id)
 
-    return start(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint, trigger)
+    return start_counts(counts, "complete", write, checkpoint, trigger)

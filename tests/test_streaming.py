@@ -55,7 +55,7 @@ def test_cluster_sizes_continue_after_restart(spark, scratch):
     assert sizes == {0: sum(1 for i in valid if i % 2 == 0), 1: sum(1 for i in valid if i % 2 == 1)}
 
 
-@pytest.mark.parametrize("start", [scoring.start_cluster_sizes_stream, scoring.start_late_window_counts])
+@pytest.mark.parametrize("start", [scoring.start_cluster_sizes_stream, scoring.start_hourly_counts_stream, scoring.start_late_window_counts])
 def test_counts_keep_a_part_of_state_for_each_core(spark, scratch, start):
     _readings(spark, 0, 50, 1).write.parquet(f"{scratch}/landing")
     before = spark.conf.get("spark.sql.shuffle.partitions")
