@@ -243,9 +243,13 @@ def cluster_readings_job(
     assigned.select("point_id", "cluster_id", "distance").write.mode(mode).parquet(f"{out}/assignments")
     saved = spark.read.parquet(f"{out}/assignments")
     labeled = attach_labels(saved.join(points, "point_id"), tables.annotations(spark, tables_dir), on_missing="null")
-    acc = ev.clustering_accuracy(ev.majority_labels(labeled))
-    counts = labeled.agg(
-        F.count(F.lit(1)).alias("n_points"), F.count(F.when(F.col("label").isNull(), F.lit(1))).alias("unlabeled")
+    # A row for each cluster and label, saved so that the readings are joined once.
+    ev.label_counts(labeled).write.mode(mode).parquet(f"{out}/label_counts")
+    votes = spark.read.schema("cluster_id int, label string, n bigint").parquet(f"{out}/label_counts")
+    acc = ev.clustering_accuracy(ev.majority_labels(labeled, counts=votes.where(F.col("label").isNotNull())))
+    counts = votes.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_points"),
+        F.coalesce(F.sum(F.when(F.col("label").isNull(), F.col("n"))), F.lit(0)).alias("unlabeled"),
     )
     n_invalid = spark.read.parquet(f"{out}/quarantine").agg(F.count(F.lit(1)).alias("n_invalid"))
     return counts.crossJoin(n_invalid).crossJoin(acc).select(

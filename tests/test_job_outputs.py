@@ -48,6 +48,12 @@ def test_table_job_writes_and_refuses_existing_outputs(spark, sf001, scratch):
     assert spark.read.parquet(f"{scratch}/snapshots").count() == 3 * 5
 
 
+@pytest.mark.parametrize("job", [fitting.cluster_readings_job])
+def test_readings_meet_their_labels_once(spark, sf001, job):
+    """The report comes from a saved table, not from joining the readings again."""
+    assert not [f for f in job(spark, sf001).inputFiles() if "annotations" in f]
+
+
 def test_seeds_are_drawn_from_finite_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, None), (1, []), (2, [nan, 1.0]), (3, [inf, 1.0]), (4, [None, 1.0]), (5, [1.0, 2.0])]
