@@ -274,7 +274,10 @@ def cluster_label_classifier_job(
     """Nearest-centroid classifier: k-means on the training rows, each cluster
     labelled by majority vote, test rows labelled by their nearest cluster."""
     pts = valid_readings(spark, tables_dir).select("point_id", "features")
-    labeled = attach_labels(pts, tables.annotations(spark, tables_dir)).select("point_id", "features", "label")
+    # Saved, since the fit, the votes and the test all read the labelled readings.
+    path = tables.scratch_path(spark, "labelled_readings")
+    attach_labels(pts, tables.annotations(spark, tables_dir)).select("point_id", "features", "label").write.parquet(path)
+    labeled = spark.read.parquet(path)
     is_test = (F.col("point_id") % 5) == 0
     train = labeled.where(~is_test)
     test = labeled.where(is_test)

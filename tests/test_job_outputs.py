@@ -48,7 +48,7 @@ def test_table_job_writes_and_refuses_existing_outputs(spark, sf001, scratch):
     assert spark.read.parquet(f"{scratch}/snapshots").count() == 3 * 5
 
 
-@pytest.mark.parametrize("job", [fitting.cluster_readings_job])
+@pytest.mark.parametrize("job", [fitting.cluster_readings_job, fitting.cluster_label_classifier_job])
 def test_readings_meet_their_labels_once(spark, sf001, job):
     """The report comes from a saved table, not from joining the readings again."""
     assert not [f for f in job(spark, sf001).inputFiles() if "annotations" in f]
