@@ -5,14 +5,15 @@ Parsing accepts what a JVM ``Double.parseDouble`` accepts for plain decimals
 (sign, digits with an optional point, optional exponent, an optional trailing
 type letter) and, where asked, ``NaN`` and ``Infinity`` with an optional sign.
 Printing writes doubles the way a JVM prints them, with the fewest significant
-digits that read back to the same double. That code runs in tasks and travels with
-the job, so executors need no installed copy of this package.
+digits that read back to the same double. Both work on batches of lines. Their code runs
+in tasks and travels with the job, so executors need no installed copy of this package.
 """
 
 from __future__ import annotations
 
+import re
 import sys
-from math import isfinite
+from math import inf, isfinite, nan
 
 import numpy as np
 import pyarrow as pa
@@ -24,64 +25,64 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A finite decimal: optional sign, digits with an optional point (or a point and
 # digits), optional exponent, optional trailing d, D, f or F.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?\z"
+DECIMAL = re.compile(rb"([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[dDfF]?")
 # Non-finite spellings a JVM parses; case matters.
-SPECIAL_PATTERN = r"^[+-]?(NaN|Infinity)\z"
+SPECIAL = {sign + name: value for name, value in ((b"NaN", nan), (b"Infinity", inf)) for sign in (b"", b"+")} | {b"-NaN": nan, b"-Infinity": -inf}
 # Characters trimmed from both ends of a field: everything up to U+0020.
-TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+TRIMMED = bytes(range(0x21))
+# Lines of these characters alone hold decimals wherever Python reads a number.
+PLAIN = re.compile(rb"[0-9+\-.eE, ]*")
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def split_fields(text: Column | str) -> Column:
-    """Split at commas, dropping empty fields at the end (as ``String.split``
-    does), then trim each field. An empty or all-comma text has no fields."""
-    stripped = F.regexp_replace(_col(text), r",+\z", "")
-    raw = F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, ",", -1))
-    return F.transform(raw, lambda s: F.regexp_replace(s, TRIM_PATTERN, ""))
+def _value(field: bytes) -> float | None:
+    decimal = DECIMAL.fullmatch(field)
+    if not decimal:
+        return SPECIAL.get(field)
+    value = float(decimal[1])
+    return value if isfinite(value) else None
 
 
-def is_decimal(field: Column) -> Column:
-    return field.rlike(DECIMAL_PATTERN)
+def _values(line: bytes) -> list[float | None]:
+    """The numbers between the commas, without empty fields at the end (as
+    ``String.split`` drops them); None for a field that is no number, or too large."""
+    line = line.rstrip(b",")
+    fields = line.split(b",") if line else []
+    if PLAIN.fullmatch(line):
+        try:
+            values = [float(field) for field in fields]
+            if inf not in values and -inf not in values:
+                return values
+        except ValueError:
+            pass
+    return [_value(field.strip(TRIMMED)) for field in fields]
 
 
-def is_special(field: Column) -> Column:
-    return field.rlike(SPECIAL_PATTERN)
-
-
-def field_value(field: Column) -> Column:
-    """The double a trimmed field stands for, infinite if it is too large for one;
-    null if it is not a number."""
-    return (
-        F.when(is_decimal(field), F.regexp_replace(field, r"[dDfF]\z", "").cast("double"))
-        .when(field.rlike(r"^[+-]?NaN\z"), F.lit(float("nan")))
-        .when(field.rlike(r"^-Infinity\z"), F.lit(float("-inf")))
-        .when(field.rlike(r"^\+?Infinity\z"), F.lit(float("inf")))
-    )
-
-
-def parse_fields(fields: Column) -> Column:
-    """Struct describing an array of trimmed fields:
+def parse_vector(text: Column | str) -> Column:
+    """Struct describing the comma-separated fields of a text, each trimmed:
 
     ``n_fields``, ``numeric`` (every field is a decimal within the range of
     doubles, NaN or Infinity), ``finite`` (no NaN or Infinity among them) and
     ``values`` (the doubles, null for a field that is no such number).
+
+    Select it as a column before using its parts: each mention parses the text. It
+    counts as non-deterministic, so that a filter on its parts doesn't parse it again.
     """
-    inf = F.lit(float("inf"))
-    values = F.zip_with(
-        fields,
-        F.transform(fields, field_value),
-        lambda s, v: F.when((F.abs(v) == inf) & ~is_special(s), F.lit(None)).otherwise(v),
-    )
-    # An array of one, so that the fields are parsed once and described from their values.
+
+    @F.arrow_udf("array<double>")
+    def parsed(lines: pa.Array) -> pa.Array:
+        return pa.array([None if line is None else _values(line) for line in lines.to_pylist()], pa.list_(pa.float64()))
+
+    # An array of one, so that the line is parsed once and described from its values.
     return F.transform(
-        F.array(values),
+        F.array(parsed.asNondeterministic()(_col(text).cast("binary"))),
         lambda v: F.struct(
             F.size(v).alias("n_fields"),
             F.forall(v, lambda x: x.isNotNull()).alias("numeric"),
-            F.forall(v, lambda x: F.abs(x) < inf).alias("finite"),
+            F.forall(v, lambda x: F.abs(x) < F.lit(inf)).alias("finite"),
             v.alias("values"),
         ),
     )[0]

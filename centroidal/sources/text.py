@@ -5,7 +5,7 @@ The parsers take a DataFrame of lines (``value`` plus an id column), so they
 work the same on files read with ``spark.read.text`` and on line tables that
 were already landed. Strict readers fail the job with an error that names a
 bad line; lenient ones split lines into accepted rows and a quarantine with a
-reason per line. All parsing is done with built-in string functions.
+reason per line. Numbers are parsed a batch of lines at a time.
 """
 
 from __future__ import annotations
@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from centroidal.functions.numbers import (
     format_vector,
-    parse_fields,
+    parse_vector,
     point_line_reason,
-    split_fields,
     strict_vector,
 )
 from centroidal.functions.vectors import normalized
@@ -59,8 +58,8 @@ def read_points(lines: DataFrame, id_col: str = "line_id") -> DataFrame:
     """Strict point scan: ``(point_id, features)``; any blank line or
     non-numeric field fails the read. NaN and Infinity parse as such; length
     and finiteness are checked later by the vector check."""
-    parsed = parse_fields(split_fields("value"))
-    vectors = lines.select(F.col(id_col).alias("point_id"), strict_vector(parsed, F.col(id_col), "point line").alias("features"))
+    parsed = lines.select(F.col(id_col).alias("point_id"), parse_vector("value").alias("_p"))
+    vectors = parsed.select("point_id", strict_vector(F.col("_p"), F.col("point_id"), "point line").alias("features"))
     return vectors.where(F.col("features").isNotNull())  # a filter can't be pruned, so every read checks its lines
 
 
@@ -71,20 +70,19 @@ def read_labeled_points(lines: DataFrame, id_col: str = "line_id") -> DataFrame:
     has_comma = F.col("value").contains(",")
     vec_text = F.regexp_extract("value", TRUTH_PATTERN, 1)
     label = F.regexp_extract("value", TRUTH_PATTERN, 2)
-    parsed = parse_fields(split_fields(vec_text))
+    parsed = lines.withColumn("_p", parse_vector(vec_text))
     bad_id = F.col(id_col)
     features = F.when(
         ~has_comma, F.raise_error(F.concat(F.lit("truth line without a comma "), bad_id.cast("string"))).cast("array<double>")
-    ).otherwise(strict_vector(parsed, bad_id, "truth line"))
-    return lines.select(F.col(id_col).alias("line_order"), features.alias("features"), label.alias("label")).where(F.col("features").isNotNull())
+    ).otherwise(strict_vector(F.col("_p"), bad_id, "truth line"))
+    return parsed.select(F.col(id_col).alias("line_order"), features.alias("features"), label.alias("label")).where(F.col("features").isNotNull())
 
 
 def classify_point_lines(lines: DataFrame, dim: int = 8) -> DataFrame:
     """Point lines with ``features`` (when usable) and ``reason`` (null when
     the line becomes a valid vector): ``blank``, ``not_numeric``,
     ``wrong_length`` or ``non_finite``, the first that applies."""
-    parsed = parse_fields(split_fields("value"))
-    return lines.withColumn("_p", parsed).select(
+    return lines.withColumn("_p", parse_vector("value")).select(
         *[c for c in lines.columns],
         point_line_reason(F.col("_p"), dim).alias("reason"),
         F.col("_p.values").alias("features"),
@@ -115,8 +113,7 @@ def classify_truth_lines(lines: DataFrame) -> DataFrame:
     """Truth lines with ``features``, raw ``label`` and ``reason`` (null when
     accepted): ``no_comma``, ``blank`` or ``not_numeric``."""
     vec_text = F.regexp_extract("value", TRUTH_PATTERN, 1)
-    parsed = parse_fields(split_fields(vec_text))
-    with_p = lines.withColumn("_p", parsed)
+    with_p = lines.withColumn("_p", parse_vector(vec_text))
     reason = (
         F.when(~F.col("value").contains(","), F.lit("no_comma"))
         .when(F.col("_p.n_fields") == 0, F.lit("blank"))
@@ -143,11 +140,10 @@ def ingest_truth_lines(lines: DataFrame, order: str = "line_id") -> tuple[DataFr
 def parse_assignment_lines(lines: DataFrame) -> DataFrame:
     """Assignment lines with ``centroid`` and ``features`` parsed, and
     ``ok`` telling whether the line has the nested-tuple form with numbers."""
-    m = F.col("value").rlike(ASSIGNMENT_PATTERN)
-    c = parse_fields(split_fields(F.regexp_extract("value", ASSIGNMENT_PATTERN, 1)))
-    p = parse_fields(split_fields(F.regexp_extract("value", ASSIGNMENT_PATTERN, 2)))
-    ok = m & c["numeric"] & p["numeric"] & (c["n_fields"] > 0) & (p["n_fields"] > 0)
-    return lines.select(
+    parts = {name: parse_vector(F.regexp_extract("value", ASSIGNMENT_PATTERN, i)) for i, name in ((1, "_c"), (2, "_p"))}
+    c, p = F.col("_c"), F.col("_p")
+    ok = F.col("value").rlike(ASSIGNMENT_PATTERN) & c["numeric"] & p["numeric"] & (c["n_fields"] > 0) & (p["n_fields"] > 0)
+    return lines.withColumns(parts).select(
         *lines.columns,
         ok.alias("ok"),
         F.when(ok, c["values"]).alias("centroid"),
@@ -188,10 +184,9 @@ def read_centroids(run_lines: DataFrame) -> DataFrame:
     """Centroid lines of every run: ``(run_id, cluster_id, centroid)``,
     numbered per run in ascending lexicographic order, equal centroids in
     line order. A line that does not parse fails the read."""
-    lines = run_lines.where(F.col("kind") == "centroids")
-    parsed = parse_fields(split_fields("value"))
+    lines = run_lines.where(F.col("kind") == "centroids").withColumn("_p", parse_vector("value"))
     with_run = lines.select(
-        "run_id", "line_id", strict_vector(parsed, F.col("line_id"), "centroid line").alias("centroid")
+        "run_id", "line_id", strict_vector(F.col("_p"), F.col("line_id"), "centroid line").alias("centroid")
     )
     w = Window.partitionBy("run_id").orderBy(normalized("centroid"), F.col("line_id"))
     return with_run.select("run_id", (F.row_number().over(w) - 1).cast("int").alias("cluster_id"), "centroid")

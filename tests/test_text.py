@@ -291,3 +291,12 @@ def test_assignment_numbering_matches_python_rule(spark, data_root, folder):
         want.update({line: order[c] for line, c in by_line.items()})
     got = {r.line_id: r.cluster_id for r in textjobs.read_assignments_job(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_each_line_is_parsed_once(spark):
+    """Filters and columns that use a parsed line share one parse, for every kind of line."""
+    lines = spark.createDataFrame([], "line_id bigint, file_path string, line_no bigint, value string, landed_at timestamp")
+    written = tx.parse_assignment_lines(lines).where("ok").select("line_id", "centroid", "features")
+    for parsed, texts in ((tx.ingest_point_lines(lines)[0], 1), (tx.ingest_truth_lines(lines)[0], 1), (written, 2)):
+        plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+        assert len(re.findall(r"\bparsed\(", plan)) == texts, plan
