@@ -131,9 +131,14 @@ def ingest_truth_lines(lines: DataFrame, order: str = "line_id") -> tuple[DataFr
     """Accepted truth lines ``(line_order, features, label)`` and rejects
     ``(line_id, file_path, line_no, reason)``; ``order`` names the column that
     tells a later line from an earlier one."""
-    c = classify_truth_lines(lines)
-    accepted = c.where(F.col("reason").isNull()).select(F.col(order).alias("line_order"), "features", "label")
-    rejected = c.where(F.col("reason").isNotNull()).select("line_id", "file_path", "line_no", "reason")
+    return ingest_truth_lines_from(classify_truth_lines(lines), order)
+
+
+def ingest_truth_lines_from(classified: DataFrame, order: str = "line_id") -> tuple[DataFrame, DataFrame]:
+    """:func:`ingest_truth_lines` over lines already classified by
+    :func:`classify_truth_lines` (for instance a persisted frame)."""
+    accepted = classified.where(F.col("reason").isNull()).select(F.col(order).alias("line_order"), "features", "label")
+    rejected = classified.where(F.col("reason").isNotNull()).select("line_id", "file_path", "line_no", "reason")
     return accepted, rejected
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from centroidal.functions.vectors import normalized
 from centroidal.sources.buckets import BucketTable
-from centroidal.sources.text import ingest_point_lines, ingest_truth_lines
+from centroidal.sources.text import classify_truth_lines, ingest_point_lines, ingest_truth_lines_from
 from centroidal.streaming.scoring import batch_path, start
 
 POINTS_SCHEMA = "point_id bigint, file_path string, line_no bigint, features array<double>, landed_at timestamp"
@@ -56,8 +56,8 @@ def start_truth_merge(
     labels = BucketTable(lines.sparkSession, labels_dir, LABELS_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        accepted, rejected = ingest_truth_lines(batch)
+        classified = classify_truth_lines(batch).persist()  # parsed once for both tables
+        accepted, rejected = ingest_truth_lines_from(classified)
         bucket = F.pmod(F.xxhash64(normalized("features")), F.lit(buckets))
         latest = _latest_per_vector(accepted.select("*", F.lit(1).alias("n_lines"), bucket.alias("bucket"))).persist()
         try:
@@ -65,7 +65,7 @@ def start_truth_merge(
             labels.update(latest, lambda stored, new: _latest_per_vector(stored.unionByName(new)), batch_id)
         finally:
             latest.unpersist()
-            batch.unpersist()
+            classified.unpersist()
 
     return start(lines.writeStream.foreachBatch(write), checkpoint, trigger)
 

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from centroidal.sources import text as tx
 from centroidal.sources.buckets import BucketTable, replace_by
 from centroidal.streaming import ingest, learning, scoring
 
@@ -103,6 +104,25 @@ def test_truth_merge_keeps_latest_line_per_vector(spark, scratch):
     assert sorted(r.line_id for r in bad.collect()) == [3, 7]
 
 
+def test_truth_merge_parses_each_line_once(spark, scratch, monkeypatch):
+    """Parsing is counted on made-up lines; the quarantine and the labels share it."""
+    parsed, classify = spark.sparkContext.accumulator(0), tx.classify_truth_lines
+
+    def counted(line):
+        parsed.add(1)
+        return line
+
+    count = F.udf(counted, "string").asNondeterministic()
+    for module in (tx, ingest):
+        monkeypatch.setattr(module, "classify_truth_lines", lambda lines: classify(lines.withColumn("value", count("value"))), raising=False)
+    schema = "line_id bigint, file_path string, line_no bigint, value string"
+    rows = [(1, "a.csv", 1, "1,2,idle"), (2, "a.csv", 2, "no comma"), (3, "a.csv", 3, "3,4,running")]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/landing/chunk-0")
+    src = spark.readStream.schema(schema).parquet(f"{scratch}/landing/*")
+    ingest.start_truth_merge(src, f"{scratch}/labels", f"{scratch}/bad", f"{scratch}/ckpt", {"availableNow": True}).awaitTermination()
+    assert ingest.read_labels(spark, f"{scratch}/labels").count() == 2 and parsed.value == 3
+
+
 def test_point_ingest_stream(spark, scratch):
     landing = f"{scratch}/landing"
     schema = "line_id bigint, file_path string, line_no bigint, value string, landed_at timestamp"
